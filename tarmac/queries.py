@@ -8,8 +8,14 @@ They compose the plans of `tarmac.plans` on the whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.operators import pages as pg
 from tarmac.plans import airports as ap
+from tarmac.plans import boards as bd
+from tarmac.plans import catalog as cat
+from tarmac.plans import departures as dep
+from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
 from tarmac.plans import weather as wx
 from tarmac.sources.tables import airport_snapshots, flight_feed, read_table, weather_feed
@@ -114,3 +120,186 @@ def weather_gaps(spark: SparkSession, tables: str) -> DataFrame:
 def late_weather_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Weather lines that arrived more than two hours late."""
     return wx.late_weather_lines(weather_feed(spark, tables))
+
+
+# ---------------------------------------------------------------- stored pages
+
+def _web(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "web_pages")
+
+
+def _catalog(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "catalog_pages")
+
+
+def _all_pages(spark: SparkSession, tables: str) -> DataFrame:
+    cols = ["page_id", "url", "html", "fetched_at"]
+    return _catalog(spark, tables).select(*cols).unionByName(_web(spark, tables).select(*cols))
+
+
+def links_by_prefix(spark: SparkSession, tables: str) -> DataFrame:
+    """Anchors whose raw href starts with the airport link prefix, on every stored page."""
+    return pg.links_by_prefix(_all_pages(spark, tables))
+
+
+def links_in_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Links of the first table body of every stored page, made absolute."""
+    return pg.links_in_table(_all_pages(spark, tables))
+
+
+def links_in_marked_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """First link of each table row containing a span, on every stored page."""
+    return pg.links_in_marked_rows(_all_pages(spark, tables))
+
+
+def links_by_attribute(spark: SparkSession, tables: str) -> DataFrame:
+    """Aircraft family links on every stored page."""
+    return pg.links_by_attribute(_all_pages(spark, tables))
+
+
+def links_by_class(spark: SparkSession, tables: str) -> DataFrame:
+    """Aircraft registration links on every stored page."""
+    return pg.links_by_class(_all_pages(spark, tables))
+
+
+def board_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Departure table rows of every stored web page."""
+    return pg.board_rows(_web(spark, tables))
+
+
+def fleet_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Fleet rows of the aircraft family pages."""
+    cat = _catalog(spark, tables)
+    return pg.fleet_rows(cat.filter(F.col("url").contains("/data/aircraft/")))
+
+
+def observation_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """Weather detail lists of every stored web page, as label-to-value maps."""
+    return pg.observation_lists(_web(spark, tables))
+
+
+def page_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Date of each weather page."""
+    return pg.page_date(_web(spark, tables))
+
+
+def review_rating(spark: SparkSession, tables: str) -> DataFrame:
+    """Star rating title of each stored page that has one."""
+    return pg.review_rating(_web(spark, tables))
+
+
+def airport_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics and clocks of each rendered airport page."""
+    return pg.airport_stats(_web(spark, tables))
+
+
+def allowed_countries(spark: SparkSession, tables: str) -> DataFrame:
+    """Country index links whose country is on the country list."""
+    return cat.allowed_countries(pg.links_in_table(_catalog(spark, tables)),
+                                 read_table(spark, tables, "country_list"))
+
+
+def distinct_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Each allowed country link once, at its first position."""
+    return cat.distinct_links(allowed_countries(spark, tables))
+
+
+def count_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of distinct allowed country links."""
+    return cat.count_links(distinct_links(spark, tables))
+
+
+def airport_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Airport page links of each listed country, from the country index."""
+    return cat.airport_catalog(_catalog(spark, tables), read_table(spark, tables, "country_list"))
+
+
+def airport_lists_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Airport names and links on each named country's page."""
+    return cat.airport_lists_by_country(read_table(spark, tables, "country_list"), _catalog(spark, tables))
+
+
+def first_airports_per_country(spark: SparkSession, tables: str) -> DataFrame:
+    """The first five airports of each country's list."""
+    return cat.first_airports_per_country(airport_lists_by_country(spark, tables))
+
+
+def aircraft_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Registration links per aircraft family."""
+    return cat.aircraft_catalog(_catalog(spark, tables))
+
+
+def follow_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Listed airport links paired with the stored pages under them."""
+    return cat.follow_links(read_table(spark, tables, "airport_lists"), _web(spark, tables))
+
+
+def airport_stats_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw statistics rows read from the stored pages of listed airports."""
+    return cat.airport_stats_history(_web(spark, tables), read_table(spark, tables, "airport_lists"))
+
+
+def departure_boards(spark: SparkSession, tables: str) -> DataFrame:
+    """Dated board rows per country and airport from stored departure pages."""
+    return dep.departure_boards(_web(spark, tables), read_table(spark, tables, "airport_lists"))
+
+
+def boards_as_flight_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """Board rows reshaped into raw flight rows."""
+    return dep.boards_as_flight_feed(_web(spark, tables))
+
+
+def publish_board_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Each airport's dated board as CSV messages in bounded chunks."""
+    return dep.board_csv_messages(departure_boards(spark, tables))
+
+
+def weather_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Wide weather records of stored weather pages, with each page's date."""
+    return wp.weather_records(_web(spark, tables))
+
+
+def weather_records_as_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored weather records written as raw weather lines."""
+    return wp.weather_records_as_lines(weather_records(spark, tables))
+
+
+def publish_weather_observations(spark: SparkSession, tables: str) -> DataFrame:
+    """One keyed JSON message per weather record."""
+    return wp.observation_messages(weather_records(spark, tables))
+
+
+def publish_weather_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """One aligned text table message per airport weather page."""
+    return wp.observation_tables(weather_records(spark, tables))
+
+
+def airport_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Star rating of listed airports from their stored review pages."""
+    return wp.airport_reviews(read_table(spark, tables, "airport_lists"), _web(spark, tables))
+
+
+def rating_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics rating against review stars, per airport."""
+    reviews = wp.reviews_by_link(read_table(spark, tables, "airport_lists"), _web(spark, tables))
+    return wp.rating_comparison(clean_airport_info(spark, tables), reviews)
+
+
+def clean_board(spark: SparkSession, tables: str) -> DataFrame:
+    """Board lines without blank, spacer or sparse content (threshold 3)."""
+    return bd.clean_board(read_table(spark, tables, "board_csv"))
+
+
+def drop_blank_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Board lines without the blank ones."""
+    return bd.drop_blank_board_lines(read_table(spark, tables, "board_csv"))
+
+
+def drop_sparse_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Board lines with at least two present fields."""
+    return bd.drop_sparse_board_lines(read_table(spark, tables, "board_csv"), 2)
+
+
+def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Board lines with every field present."""
+    return bd.drop_incomplete_board_lines(read_table(spark, tables, "board_csv"))
