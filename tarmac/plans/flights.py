@@ -10,7 +10,7 @@ is combined on the map side before it reaches a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import clocks, flights as ff
@@ -249,3 +249,136 @@ def flights_per_country(flights: DataFrame, airport_lists: DataFrame) -> DataFra
         .groupBy("country", "month")
         .agg(F.sum("flights").alias("flights"))
     )
+
+
+def flights_with_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Each clean flight with the mean weather of its airport in its rounded local hour.
+
+    A left equi-join on (airport, rounded_hour): the hourly table has one row
+    per key, so no flight is multiplied, and a null hour never matches. The
+    hourly table grows with airports times hours, so no broadcast is forced:
+    adaptive execution broadcasts it only when its measured size allows, and
+    splits skewed keys of a hot airport otherwise.
+    """
+    weather = hourly.filter(F.col("rounded_hour").isNotNull())
+    return flights.join(weather, ["airport", "rounded_hour"], "left").select(
+        *FLIGHT_COLUMNS, "wind_direction", "wind_speed", "temperature", "dew_point", "pressure", "visibility")
+
+
+def delay_by_weather(with_weather: DataFrame) -> DataFrame:
+    """Mean delay and delayed share by wind-speed band (10 kt) and visibility band."""
+    delay = F.timestamp_diff("MINUTE", F.col("expected_time"), F.col("actual_time"))
+    vis = F.col("visibility")
+    band = (F.when(vis >= 10000, "clear").when(vis >= 5000, "reduced").when(vis < 5000, "low"))
+    return (
+        with_weather.filter(F.col("actual_time").isNotNull() & F.col("expected_time").isNotNull())
+        .select((F.floor(F.col("wind_speed") / 10) * 10).cast("double").alias("wind_band"),
+                band.alias("visibility_band"), delay.alias("delay"))
+        .groupBy("wind_band", "visibility_band")
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("delay").alias("mean_delay"),
+             F.avg((F.col("delay") >= LATE_MINUTES).cast("double")).alias("delayed_share"))
+    )
+
+
+RAW_COLUMNS = ["airport", "time", "flight_code", "destination", "airline", "aircraft", "color",
+               "status", "date", "type"]
+
+
+def rejection_reason(year=DEFAULT_YEAR) -> Column:
+    """Why a raw flight row cannot become a flight, by the first failing check; null for good rows."""
+    def empty(c):
+        return F.col(c).isNull() | (F.col(c) == "")
+
+    return (
+        F.when(~F.coalesce(F.col("airport").rlike(r"^[a-z]{3}$"), F.lit(False)), "airport")
+        .when(empty("flight_code"), "flight_code")
+        .when(clocks.clock_minutes("time").isNull(), "time")
+        .when(clocks.board_date("date", year).isNull(), "date")
+        .when(~F.coalesce(F.col("type").isin("departure", "arrival"), F.lit(False)), "type")
+        .when(empty("status"), "status")
+    )
+
+
+def quarantine_flight_rows(raw: DataFrame, year=DEFAULT_YEAR) -> tuple[DataFrame, DataFrame]:
+    """Split raw rows into (good, bad); bad rows keep every column and get a `reason`."""
+    tagged = raw.withColumn("reason", rejection_reason(year))
+    good = tagged.filter(F.col("reason").isNull()).drop("reason")
+    bad = tagged.filter(F.col("reason").isNotNull())
+    return good, bad
+
+
+def feed_quality_report(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
+    """Per delivered file: rows, repeats, null cells and counts of each defect.
+
+    First aggregated per distinct row within each file (which also counts the
+    repeats), then per file; both steps combine on the map side.
+    """
+    per_row = raw.groupBy("src_file", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    fetch_day = F.try_to_date(F.regexp_extract("src_file", r"_(\d{8})_\d{4}\.csv$", 1), "yyyyMMdd")
+    nulls = sum(F.col(c).isNull().cast("int") for c in RAW_COLUMNS)
+
+    def flag(cond):
+        return F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("n")).otherwise(0))
+
+    return per_row.groupBy("src_file").agg(
+        F.sum("n").alias("rows"),
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.sum(nulls * F.col("n")).cast("long").alias("null_cells"),
+        flag(clocks.clock_minutes("time").isNull()).cast("long").alias("bad_time"),
+        flag(ff.is_completed("status")).cast("long").alias("completed"),
+        flag(F.col("status") == "Canceled").cast("long").alias("canceled"),
+        flag(clocks.board_date("date", year) < fetch_day).cast("long").alias("late_rows"),
+    )
+
+
+def approx_distinct_flights(flights: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct flight codes per airport and day, from a mergeable HLL sketch.
+
+    The DataSketches HLL sketch keeps exact hash coupons while a group is
+    small (so small counts come out exact) and switches to a fixed-size HLL
+    array (relative error about 1.6% at lgConfigK 12) as it grows; memory per
+    group never exceeds the array, and sketches of partial data merge.
+    """
+    sketch = F.hll_sketch_agg("flight_code", lg_config_k)
+    return (
+        flights.filter(F.col("airport").isNotNull() & F.col("flight_code").isNotNull()
+                       & F.col("expected_time").isNotNull())
+        .groupBy("airport", F.to_date("expected_time").alias("day"))
+        .agg(F.hll_sketch_estimate(sketch).alias("distinct_codes"))
+    )
+
+
+def approx_delay_percentiles(delays: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Exact flight count and approximate 50th, 90th and 99th percentile delay per airport.
+
+    percentile_approx keeps a bounded quantile summary per group (rank error
+    about 1/accuracy of the group size) and returns values present in the data.
+    """
+    pct = F.percentile_approx("delay_minutes", [0.5, 0.9, 0.99], accuracy)
+    return (
+        delays.filter(F.col("airport").isNotNull())
+        .groupBy("airport")
+        .agg(F.count(F.lit(1)).alias("flights"), pct.alias("p"))
+        .select("airport", "flights", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
+                F.col("p")[2].alias("p99"))
+    )
+
+
+def top_destinations(flights: DataFrame, share: float = 0.01) -> DataFrame:
+    """Destinations taking more than `share` of all completed departures, with their counts.
+
+    Counting per destination is one aggregation with map-side combining, so
+    each task ships one row per code it saw. The total is the sum of those
+    counts (nulls included); only the small per-code table meets it, through
+    a window over one partition whose size is the number of codes.
+    """
+    per_code = (
+        flights.filter(F.col("type") == "departure")
+        .groupBy("destination").agg(F.count(F.lit(1)).alias("flights"))
+    )
+    total = F.sum("flights").over(Window.partitionBy())
+    return (
+        per_code.withColumn("total", total)
+        .filter(F.col("destination").isNotNull() & (F.col("flights") > F.col("total") * share))
+        .select("destination", "flights")
+    )

@@ -159,3 +159,57 @@ SELECT ac.country, CAST(date_trunc('month', c.expected_time) AS DATE) AS month,
 FROM clean c LEFT JOIN airport_country ac ON c.airport = ac.airport
 GROUP BY ALL
 """
+
+def _flights_with_weather_sql() -> str:
+    from tarmac.plans.weather_sql import HOURLY_WEATHER_SQL
+    return f"""
+WITH c AS ({CLEAN_FLIGHTS_SQL}), h AS ({HOURLY_WEATHER_SQL})
+SELECT c.airport, c.flight_code, c.destination, c.airline, c.aircraft, c.status, c.type, c.expected_time,
+       c.dest_city, c.actual_time, c.rounded_hour, h.wind_direction, h.wind_speed, h.temperature,
+       h.dew_point, h.pressure, h.visibility
+FROM c LEFT JOIN h ON c.airport = h.airport AND c.rounded_hour = h.rounded_hour
+"""
+
+
+FLIGHTS_WITH_WEATHER_SQL = _flights_with_weather_sql()
+
+DELAY_BY_WEATHER_SQL = f"""
+WITH w AS ({FLIGHTS_WITH_WEATHER_SQL}),
+d AS (
+  SELECT CAST(floor(wind_speed / 10) * 10 AS DOUBLE) AS wind_band,
+    CASE WHEN visibility >= 10000 THEN 'clear' WHEN visibility >= 5000 THEN 'reduced'
+         WHEN visibility < 5000 THEN 'low' END AS visibility_band,
+    date_diff('minute', expected_time, actual_time) AS delay
+  FROM w WHERE actual_time IS NOT NULL AND expected_time IS NOT NULL
+)
+SELECT wind_band, visibility_band, count(*) AS flights, avg(delay) AS mean_delay,
+       avg(CASE WHEN delay >= 15 THEN 1.0 ELSE 0.0 END) AS delayed_share
+FROM d GROUP BY ALL
+"""
+
+QUARANTINE_FLIGHT_ROWS_SQL = rf"""
+WITH t AS ({_TYPED_FLIGHTS})
+SELECT airport, time, flight_code, destination, airline, aircraft, color, status, date, type, src_file,
+  CASE WHEN NOT coalesce(regexp_full_match(airport, '[a-z]{{3}}'), false) THEN 'airport'
+       WHEN flight_code IS NULL OR flight_code = '' THEN 'flight_code'
+       WHEN sched_clock IS NULL THEN 'time'
+       WHEN sched_day IS NULL THEN 'date'
+       WHEN NOT coalesce(type IN ('departure', 'arrival'), false) THEN 'type'
+       WHEN status IS NULL OR status = '' THEN 'status' END AS reason
+FROM t WHERE reason IS NOT NULL
+"""
+
+FEED_QUALITY_REPORT_SQL = rf"""
+WITH t AS ({_TYPED_FLIGHTS})
+SELECT src_file, count(*) AS rows,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_feed f2 WHERE f2.src_file = t.src_file)) AS repeated_rows,
+  sum((airport IS NULL)::INT + (time IS NULL)::INT + (flight_code IS NULL)::INT + (destination IS NULL)::INT
+      + (airline IS NULL)::INT + (aircraft IS NULL)::INT + (color IS NULL)::INT + (status IS NULL)::INT
+      + (date IS NULL)::INT + (type IS NULL)::INT)::BIGINT AS null_cells,
+  count(*) FILTER (WHERE sched_clock IS NULL) AS bad_time,
+  count(*) FILTER (WHERE status LIKE '%Departed%' OR status LIKE '%Arrived%') AS completed,
+  count(*) FILTER (WHERE status = 'Canceled') AS canceled,
+  count(*) FILTER (WHERE sched_day < try_strptime(regexp_extract(src_file, '_(\d{{8}})_\d{{4}}\.csv$', 1), '%Y%m%d'))
+    AS late_rows
+FROM t GROUP BY src_file
+"""

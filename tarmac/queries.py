@@ -17,6 +17,7 @@ from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
 from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
+from tarmac.plans import routes as rt
 from tarmac.plans import weather as wx
 from tarmac.sources.tables import airport_snapshots, flight_feed, read_table, weather_feed
 
@@ -303,3 +304,57 @@ def drop_sparse_rows(spark: SparkSession, tables: str) -> DataFrame:
 def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Board lines with every field present."""
     return bd.drop_incomplete_board_lines(read_table(spark, tables, "board_csv"))
+
+
+# ---------------------------------------------------------------- flights and weather together
+
+def flights_with_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Each completed flight with its airport's mean weather in that local hour."""
+    return fl.flights_with_weather(clean_flights(spark, tables), hourly_weather(spark, tables))
+
+
+def delay_by_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay by wind-speed and visibility band."""
+    return fl.delay_by_weather(flights_with_weather(spark, tables))
+
+
+def quarantine_flight_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw flight rows that cannot become a flight, with the reason."""
+    return fl.quarantine_flight_rows(flight_feed(spark, tables))[1]
+
+
+def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Row, repeat and defect counts per delivered flight file."""
+    return fl.feed_quality_report(flight_feed(spark, tables))
+
+
+def approx_distinct_flights(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct flight codes per airport and day."""
+    return fl.approx_distinct_flights(clean_flights(spark, tables))
+
+
+def approx_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate delay percentiles per airport."""
+    return fl.approx_delay_percentiles(flight_delays(spark, tables))
+
+
+def approx_top_destinations(spark: SparkSession, tables: str) -> DataFrame:
+    """Destinations with more than one percent of completed departures."""
+    return fl.top_destinations(clean_flights(spark, tables))
+
+
+# ---------------------------------------------------------------- graphs
+
+def route_reachability(spark: SparkSession, tables: str) -> DataFrame:
+    """Airports reachable over departure routes, with the fewest flights."""
+    return rt.route_reachability(clean_flights(spark, tables))
+
+
+def route_networks(spark: SparkSession, tables: str) -> DataFrame:
+    """Connected route networks of airports."""
+    return rt.route_networks(clean_flights(spark, tables))
+
+
+def crawl_reachable_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored pages reachable from the airport index, with the fewest clicks."""
+    return rt.crawl_reachable_pages(_all_pages(spark, tables))
