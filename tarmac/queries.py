@@ -17,7 +17,9 @@ from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
 from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
+from tarmac.plans import prediction as pr
 from tarmac.plans import routes as rt
+from tarmac.session import run_dir
 from tarmac.plans import weather as wx
 from tarmac.sources.tables import airport_snapshots, flight_feed, read_table, weather_feed
 
@@ -358,3 +360,22 @@ def route_networks(spark: SparkSession, tables: str) -> DataFrame:
 def crawl_reachable_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Stored pages reachable from the airport index, with the fewest clicks."""
     return rt.crawl_reachable_pages(_all_pages(spark, tables))
+
+
+# ---------------------------------------------------------------- prediction
+
+PREDICTION_COLUMNS = ["airport", "flight_code", "type", "expected_time", "actual_time"]
+
+
+def delay_prediction(spark: SparkSession, tables: str) -> DataFrame:
+    """Late-departure probability of each flight from May on, learned from earlier flights."""
+    model_dir = run_dir(spark, "delay_prediction") + "/model"
+    scored = pr.train_and_score(clean_flights(spark, tables), model_path=model_dir)
+    return scored.select(*PREDICTION_COLUMNS, "delayed", "probability")
+
+
+def delay_prediction_with_weather(spark: SparkSession, tables: str) -> DataFrame:
+    """Late-departure probability using the airport's hourly weather as well."""
+    model_dir = run_dir(spark, "delay_prediction_with_weather") + "/model"
+    scored = pr.train_and_score(flights_with_weather(spark, tables), with_weather=True, model_path=model_dir)
+    return scored.select(*PREDICTION_COLUMNS, "wind_speed", "delayed", "probability")
