@@ -99,14 +99,13 @@ def ingest_rows(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
 
 # The state kept for a flight: latest fetch, then latest actual time, then the
 # greatest texts; nulls rank lowest throughout. A total order, so merges commute.
-_PREFERENCE = [F.col(c).desc_nulls_last() for c in
-               ["fetched_at", "actual_time", "status", "dest_city", "destination", "airline", "aircraft",
-                "src_file"]]
+_PREFERENCE = ["fetched_at", "actual_time", "status", "dest_city", "destination", "airline", "aircraft",
+               "src_file"]
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
     """One row per flight key: its latest fetched state."""
-    return keep_first(rows, INGEST_KEY, _PREFERENCE)
+    return keep_first(rows, INGEST_KEY, [F.col(c).desc_nulls_last() for c in _PREFERENCE])
 
 
 def run_ingest_flight_files(spark: SparkSession, landing: str, table: str, checkpoint: str,
