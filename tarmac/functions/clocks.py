@@ -18,39 +18,36 @@ CLOCK_12H = r"(\d{1,2}):(\d{2}) ([AP]M)"
 # Month abbreviation and day, as in 'Friday Mar 08' or 'Friday, Mar 08 2024'.
 MONTH_DAY = r"([A-Za-z]{3}) (\d{1,2})(?!\d)"
 # The observation stamp of a weather line, time first: '08:20:00 2024-03-08'.
-OBSERVATION_STAMP = r"(\d{2}):(\d{2}):(\d{2}) (\d{4})-(\d{2})-(\d{2})"
+OBSERVATION_STAMP = r"\d{2}:\d{2}:\d{2} \d{4}-\d{2}-\d{2}"
 MINUTES_PER_DAY = 1440
 
 
 def clock_minutes(c) -> Column:
-    """Minutes after midnight of the first 12-hour clock in the text; null if none or invalid."""
-    c = col_of(c)
-    h = F.regexp_extract(c, CLOCK_12H, 1).try_cast("int")
-    m = F.regexp_extract(c, CLOCK_12H, 2).try_cast("int")
-    pm = F.regexp_extract(c, CLOCK_12H, 3) == "PM"
+    """Minutes after midnight of the first 12-hour clock in the text; null if none or invalid.
+
+    The clock is matched once; its parts are then cut out with cheap string functions.
+    """
+    clock = F.regexp_extract(col_of(c), CLOCK_12H, 0)
+    h = F.substring_index(clock, ":", 1).try_cast("int")
+    m = F.substr(F.substring_index(clock, " ", 1), F.lit(-2)).try_cast("int")
+    pm = F.endswith(clock, F.lit("PM"))
     value = (h % 12 + F.when(pm, 12).otherwise(0)) * 60 + m
     return F.when(h.between(1, 12) & m.between(0, 59), value).cast("int")
 
 
 def hhmm_minutes(c) -> Column:
     """Minutes after midnight of the first 24-hour 'HH:mm' in the text; null if none or invalid."""
-    c = col_of(c)
-    pattern = r"(\d{2}):(\d{2})"
-    h = F.regexp_extract(c, pattern, 1).try_cast("int")
-    m = F.regexp_extract(c, pattern, 2).try_cast("int")
+    hhmm = F.regexp_extract(col_of(c), r"\d{2}:\d{2}", 0)
+    h = F.substr(hhmm, F.lit(1), F.lit(2)).try_cast("int")
+    m = F.substr(hhmm, F.lit(4), F.lit(2)).try_cast("int")
     return F.when(h.between(0, 23) & m.between(0, 59), h * 60 + m).cast("int")
 
 
 def board_date(c, year) -> Column:
-    """Date of a 'Mon dd' month and day found in the text, in the given year (number or Column)."""
-    c = col_of(c)
-    text = F.concat_ws(
-        " ",
-        F.regexp_extract(c, MONTH_DAY, 1),
-        F.regexp_extract(c, MONTH_DAY, 2),
-        lit_or_col(year).cast("string"),
-    )
-    return F.when(c.rlike(MONTH_DAY), F.try_to_date(text, "MMM d yyyy"))
+    """Date of the first 'Mon dd' month and day found in the text, in the given year (number or Column)."""
+    found = F.regexp_extract(col_of(c), MONTH_DAY, 0)
+    text = F.concat(found, F.lit(" "), lit_or_col(year).cast("string"))
+    return F.when(found != "", F.try_to_date(text, "MMM d yyyy"))
 
 
 def at_minutes(day, minutes) -> Column:
@@ -68,6 +65,11 @@ def wrap_minutes(d, low: int) -> Column:
     return F.lit(low) + F.pmod(col_of(d) - F.lit(low), F.lit(MINUTES_PER_DAY))
 
 
+def nearest_hour_minutes(minutes) -> Column:
+    """Minutes after midnight rounded to the nearest hour, half past up (1440 means the next midnight)."""
+    return (F.floor((col_of(minutes) + 30) / 60) * 60).cast("int")
+
+
 def nearest_hour(ts) -> Column:
     """Round a wall-clock timestamp to the nearest hour; half past rounds up, into the next day if needed."""
     shifted = F.timestamp_add("MINUTE", F.lit(30), col_of(ts))
@@ -102,12 +104,12 @@ def to_local_time(ts, time_diff) -> Column:
 
 def observation_time(c) -> Column:
     """The first 'HH:mm:ss yyyy-MM-dd' stamp in a line, as a timestamp; null if none or invalid."""
-    c = col_of(c)
+    stamp = F.regexp_extract(col_of(c), OBSERVATION_STAMP, 0)
 
-    def part(i):
-        return F.regexp_extract(c, OBSERVATION_STAMP, i).try_cast("int")
+    def part(pos, n):
+        return F.substr(stamp, F.lit(pos), F.lit(n)).try_cast("int")
 
-    return F.try_make_timestamp_ntz(part(4), part(5), part(6), part(1), part(2), part(3))
+    return F.try_make_timestamp_ntz(part(10, 4), part(15, 2), part(18, 2), part(1, 2), part(4, 2), part(7, 2))
 
 
 def minutes_between(start, end) -> Column:

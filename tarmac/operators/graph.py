@@ -29,19 +29,18 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
     """
     edges = edges.select("src", "dst").dropDuplicates()
     visited = _settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))
-    frontier = visited
     for k in range(1, max_rounds + 1):
+        frontier = visited.filter(F.col("hops") == k - 1)
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("source", F.col("dst").alias("node"))
             .dropDuplicates()
-            .join(visited, ["source", "node"], "left_anti")
+            .join(visited.select("source", "node"), ["source", "node"], "left_anti")
             .withColumn("hops", F.lit(k))
         )
-        frontier = _settle(step)
-        if frontier.isEmpty():
+        visited = _settle(visited.unionByName(step))
+        if visited.filter(F.col("hops") == k).isEmpty():
             break
-        visited = _settle(visited.unionByName(frontier))
     return visited
 
 

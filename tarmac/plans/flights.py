@@ -20,35 +20,45 @@ DEFAULT_YEAR = 2024
 # Delays of this many minutes or more count as late.
 LATE_MINUTES = 15
 
+RAW_COLUMNS = ["airport", "time", "flight_code", "destination", "airline", "aircraft", "color",
+               "status", "date", "type"]
 FLIGHT_COLUMNS = [
     "airport", "flight_code", "destination", "airline", "aircraft", "status", "type",
     "expected_time", "dest_city", "actual_time", "rounded_hour",
 ]
 
 
-def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False) -> DataFrame:
+def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, timed_only: bool = False) -> DataFrame:
     """Type every raw flight row, without filtering or removing repeats.
 
     Adds `day` (the scheduled date) and `registration`, and keeps any extra
     input columns such as `src_file`. With `literal=True` the actual time keeps
     the scheduled date and 23:30-23:59 rounds to midnight of the same day, as
     the original scripts computed; by default both roll over to the next day.
+    With `timed_only`, rows without both a scheduled and an actual time are
+    dropped, tested on the parsed date and clocks rather than on the
+    assembled timestamps, which keeps the test cheap where Spark pushes it.
     """
-    day = clocks.board_date("date", year)
-    sched = clocks.clock_minutes("time")
-    status_min = clocks.clock_minutes(ff.status_clock("status"))
+    extra = [c for c in raw.columns if c not in RAW_COLUMNS]
+    # Parse each clock and the date once; the next projection only combines them.
+    parsed = raw.select(
+        *raw.columns,
+        clocks.board_date("date", year).alias("__day"),
+        clocks.clock_minutes("time").alias("__sched"),
+        clocks.clock_minutes(ff.status_clock("status")).alias("__status_min"),
+    )
+    if timed_only:
+        parsed = parsed.filter(F.col("__day").isNotNull() & F.col("__sched").isNotNull()
+                               & F.col("__status_min").isNotNull())
+    day, sched, status_min = F.col("__day"), F.col("__sched"), F.col("__status_min")
     expected = clocks.at_minutes(day, sched)
     if literal:
         actual = F.when(expected.isNotNull(), clocks.at_minutes(day, status_min))
-        rounded = clocks.at_minutes(day, F.pmod(F.floor((sched + 30) / 60), 24) * 60)
+        rounded = clocks.at_minutes(day, F.pmod(clocks.nearest_hour_minutes(sched), F.lit(1440)))
     else:
-        delay = clocks.wrap_minutes(status_min - sched, -360)
-        actual = F.timestamp_add("MINUTE", delay, expected)
-        rounded = clocks.nearest_hour(expected)
-    extra = [c for c in raw.columns if c not in {
-        "airport", "time", "flight_code", "destination", "airline", "aircraft", "color",
-        "status", "date", "type"}]
-    return raw.select(
+        actual = clocks.at_minutes(day, sched + clocks.wrap_minutes(status_min - sched, -360))
+        rounded = clocks.at_minutes(day, clocks.nearest_hour_minutes(sched))
+    return parsed.select(
         "airport",
         "flight_code",
         ff.destination_code("destination").alias("destination"),
@@ -66,7 +76,7 @@ def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False) -> D
     )
 
 
-def clean_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False) -> DataFrame:
+def clean_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, timed_only: bool = False) -> DataFrame:
     """Typed, distinct completed flights.
 
     Keeps rows whose status contains 'Departed' or 'Arrived' (case-sensitive),
@@ -75,17 +85,24 @@ def clean_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False) -> D
     nearest hour, and removes repeated rows. Repeats that differ only in board
     colour collapse because colour is not kept.
     """
-    typed = typed_flights(raw.filter(ff.is_completed("status")), year, literal)
+    typed = typed_flights(raw.filter(ff.is_completed("status")), year, literal, timed_only)
     return typed.select(*FLIGHT_COLUMNS).dropDuplicates()
 
 
-def flight_delays(flights: DataFrame) -> DataFrame:
-    """Delay in whole minutes of each clean flight with both a scheduled and an actual time."""
-    return flights.filter(F.col("expected_time").isNotNull() & F.col("actual_time").isNotNull()).select(
+def flight_delays(flights: DataFrame, timed: bool = True) -> DataFrame:
+    """Delay in whole minutes of clean flights that have both a scheduled and an actual time.
+
+    Expects `clean_flights(raw, timed_only=True)`, which drops untimed rows
+    before de-duplication. With `timed=False` untimed rows are dropped here
+    instead; Spark then pushes that test down as the assembled timestamps,
+    which parses the dates and clocks a second time.
+    """
+    delay = F.timestamp_diff("MINUTE", F.col("expected_time"), F.col("actual_time")).cast("int")
+    out = flights.select(
         "airport", "flight_code", "type", "destination", "airline", "status",
-        "expected_time", "actual_time", "rounded_hour",
-        F.timestamp_diff("MINUTE", F.col("expected_time"), F.col("actual_time")).cast("int").alias("delay_minutes"),
+        "expected_time", "actual_time", "rounded_hour", delay.alias("delay_minutes"),
     )
+    return out if timed else out.filter(F.col("delay_minutes").isNotNull())
 
 
 def airport_daily_delays(delays: DataFrame) -> DataFrame:
@@ -176,8 +193,8 @@ def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
     flights a day, so its partition stays small even when one airport is hot.
     """
     legs = (
-        typed_flights(raw.filter(ff.is_completed("status")), year)
-        .filter(F.col("registration").isNotNull() & F.col("actual_time").isNotNull())
+        typed_flights(raw.filter(ff.is_completed("status")), year, timed_only=True)
+        .filter(F.col("registration").isNotNull())
         .select("registration", "actual_time", "airport", "flight_code", "type")
         .dropDuplicates()
     )
@@ -280,10 +297,6 @@ def delay_by_weather(with_weather: DataFrame) -> DataFrame:
     )
 
 
-RAW_COLUMNS = ["airport", "time", "flight_code", "destination", "airline", "aircraft", "color",
-               "status", "date", "type"]
-
-
 def rejection_reason(year=DEFAULT_YEAR) -> Column:
     """Why a raw flight row cannot become a flight, by the first failing check; null for good rows."""
     def empty(c):
@@ -348,7 +361,7 @@ def approx_distinct_flights(flights: DataFrame, lg_config_k: int = 12) -> DataFr
     )
 
 
-def approx_delay_percentiles(delays: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_delay_percentiles(delays: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Exact flight count and approximate 50th, 90th and 99th percentile delay per airport.
 
     percentile_approx keeps a bounded quantile summary per group (rank error

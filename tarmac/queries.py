@@ -33,7 +33,7 @@ def clean_flights(spark: SparkSession, tables: str) -> DataFrame:
 
 def flight_delays(spark: SparkSession, tables: str) -> DataFrame:
     """Delay in minutes of each completed flight."""
-    return fl.flight_delays(clean_flights(spark, tables))
+    return fl.flight_delays(fl.clean_flights(flight_feed(spark, tables), timed_only=True))
 
 
 def airport_daily_delays(spark: SparkSession, tables: str) -> DataFrame:
