@@ -1,10 +1,11 @@
 """Graph searches over edge tables: breadth-first reachability and connected components.
 
 Both are iterative DataFrame joins. Each round joins the current frontier
-with the edges, removes what was already reached (an anti-join), and
-checkpoints the result to the shared checkpoint folder, which cuts the
-lineage so that a lost executor recomputes one round, not all of them. The
-loop on the driver only reads a row count per round; no data passes through
+with the edges, removes what was already reached (an anti-join), and writes
+the result as a Parquet table under the shared checkpoint folder, reading it
+back for the next round. That cuts the lineage, so a lost executor
+recomputes at most one round, and each round is computed once. The loop on
+the driver only asks whether a round found anything; no data passes through
 it. Rounds are bounded by the graph's diameter.
 """
 
@@ -13,10 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.session import run_dir
 
-def _settle(df: DataFrame) -> DataFrame:
-    """Materialise a round's result in the checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+
+class _Rounds:
+    """Numbered round tables of one search, in a fresh folder under the shared folder."""
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.base = run_dir(spark, name)
+        self.n = 0
+
+    def settle(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/round-{self.n:04d}"
+        self.n += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 
 def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -27,8 +40,9 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
     including the starts at hop 0. The search for all sources runs at once,
     keyed by (source, node).
     """
-    edges = edges.select("src", "dst").dropDuplicates()
-    visited = _settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))
+    rounds = _Rounds(edges.sparkSession, "bfs")
+    edges = rounds.settle(edges.select("src", "dst").dropDuplicates())
+    visited = rounds.settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))
     for k in range(1, max_rounds + 1):
         frontier = visited.filter(F.col("hops") == k - 1)
         step = (
@@ -38,7 +52,7 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
             .join(visited.select("source", "node"), ["source", "node"], "left_anti")
             .withColumn("hops", F.lit(k))
         )
-        visited = _settle(visited.unionByName(step))
+        visited = rounds.settle(visited.unionByName(step))
         if visited.filter(F.col("hops") == k).isEmpty():
             break
     return visited
@@ -51,9 +65,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     each node takes the smallest label among itself and its neighbours; it
     stops when no label changes. Returns (node, component).
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates()
-    labels = _settle(both.select(F.col("src").alias("node")).dropDuplicates()
+    rounds = _Rounds(edges.sparkSession, "components")
+    both = rounds.settle(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates())
+    labels = rounds.settle(both.select(F.col("src").alias("node")).dropDuplicates()
                      .withColumn("component", F.col("node")))
     for _ in range(max_rounds):
         offered = (
@@ -61,7 +76,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .select(F.col("dst").alias("node"), F.col("component").alias("offer"))
             .groupBy("node").agg(F.min("offer").alias("offer"))
         )
-        updated = _settle(
+        updated = rounds.settle(
             labels.join(offered, "node", "left")
             .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
                     (F.coalesce(F.col("offer") < F.col("component"), F.lit(False))).alias("changed"))
