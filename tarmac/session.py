@@ -15,8 +15,11 @@ from pyspark.sql import SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed join partitions;
-# smaller Arrow batches bound the memory of the page-parsing Python workers.
+# smaller Arrow batches bound the memory of the page-parsing Python workers;
+# RocksDB keeps streaming state on local disk instead of the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

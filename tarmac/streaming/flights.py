@@ -19,17 +19,23 @@ from tarmac.streaming.tables import keep_first, upsert_partitions
 
 
 def read_flight_files(spark: SparkSession, landing: str, max_files: int | None = None,
-                      src_file_column: bool = False) -> DataFrame:
+                      src_file_column: bool = False, null_value: str | None = None) -> DataFrame:
     """Stream of raw flight rows from headerless CSV files in `landing`.
 
     Each delivered file holds the ten declared columns and its name is the
     row's src_file. Files that bundle several deliveries carry src_file as an
-    eleventh column instead (`src_file_column=True`).
+    eleventh column instead (`src_file_column=True`). Files that spell null
+    with a marker such as \\N (so that empty text stays empty) pass it as
+    `null_value`; spaces around values are kept.
     """
     schema = FLIGHT_FEED_SCHEMA
     if src_file_column:
         schema = T.StructType(schema.fields + [T.StructField("src_file", T.StringType(), True)])
-    reader = spark.readStream.schema(schema).option("header", False)
+    reader = (spark.readStream.schema(schema).option("header", False)
+              .option("quote", "\"").option("escape", "\"")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     df = reader.csv(landing)
@@ -59,13 +65,14 @@ def clean_flights_stream(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
 
 def run_streaming_clean_flights(spark: SparkSession, landing: str, table: str, checkpoint: str,
                                 max_files: int | None = None, year=fl.DEFAULT_YEAR,
-                                src_file_column: bool = False) -> None:
+                                src_file_column: bool = False, null_value: str | None = None) -> None:
     """Clean flight files as they arrive and append new distinct rows to the Parquet table `table`.
 
     Runs until the files present now are processed (availableNow), then stops;
     run it again to take newer files. The Parquet sink commits each batch once.
     """
-    stream = clean_flights_stream(read_flight_files(spark, landing, max_files, src_file_column), year)
+    stream = clean_flights_stream(read_flight_files(spark, landing, max_files, src_file_column, null_value),
+                                  year)
     query = (
         stream.writeStream.format("parquet").option("path", table)
         .option("checkpointLocation", checkpoint).outputMode("append")
@@ -110,7 +117,7 @@ def latest_state(rows: DataFrame) -> DataFrame:
 
 def run_ingest_flight_files(spark: SparkSession, landing: str, table: str, checkpoint: str,
                             max_files: int | None = None, year=fl.DEFAULT_YEAR,
-                            src_file_column: bool = False) -> None:
+                            src_file_column: bool = False, null_value: str | None = None) -> None:
     """Upsert new flight files into the flights table at `table`, partitioned by scheduled day.
 
     Each micro-batch keeps the latest state per flight and merges it into the
@@ -124,7 +131,7 @@ def run_ingest_flight_files(spark: SparkSession, landing: str, table: str, check
                           f"{checkpoint}/staging/batch={batch_id}")
 
     query = (
-        read_flight_files(spark, landing, max_files, src_file_column).writeStream
+        read_flight_files(spark, landing, max_files, src_file_column, null_value).writeStream
         .option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(merge_batch)
         .trigger(availableNow=True).start()
     )
