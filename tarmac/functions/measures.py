@@ -59,8 +59,15 @@ def visibility(c) -> Column:
 
 
 def trailing_code(c) -> Column:
-    """Three lower-case letters after the last comma at the very end of a line; '' when absent."""
-    return F.regexp_extract(col_of(c), r",([a-z]{3})\z", 1)
+    """Three lower-case letters after the last comma at the very end of a line; '' when absent.
+
+    Only the text after the last comma is examined, so long lines cost no
+    regex scan.
+    """
+    c = col_of(c)
+    last = F.substring_index(c, ",", -1)
+    return F.when((F.instr(c, ",") > 0) & last.rlike(r"^[a-z]{3}\z"), last).otherwise(
+        F.when(c.isNotNull(), F.lit("")))
 
 
 def weather_measures(line) -> list[Column]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import clocks, flights as ff
 from tarmac.functions.text import country_from_file
+from tarmac.operators.sequences import lag_within_key
 
 DEFAULT_YEAR = 2024
 # Delays of this many minutes or more count as late.
@@ -189,8 +190,9 @@ def hourly_departure_counts(flights: DataFrame) -> DataFrame:
 def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
     """Each registration's completed flights in time order, with the previous flight and the gap.
 
-    The window is partitioned by registration. A registration flies a few
-    flights a day, so its partition stays small even when one airport is hot.
+    The previous flight comes from a range-partitioned lag (see
+    `operators.sequences`), so a registration with a very large share of the
+    rows is spread over many tasks instead of one.
     """
     legs = (
         typed_flights(raw.filter(ff.is_completed("status")), year, timed_only=True)
@@ -198,16 +200,12 @@ def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
         .select("registration", "actual_time", "airport", "flight_code", "type")
         .dropDuplicates()
     )
-    w = Window.partitionBy("registration").orderBy(
-        F.col("actual_time").asc_nulls_first(), F.col("airport").asc_nulls_first(),
-        F.col("flight_code").asc_nulls_first(), F.col("type").asc_nulls_first())
-    prev_time = F.lag("actual_time").over(w)
-    return legs.select(
+    order = ["actual_time", "airport", "flight_code", "type"]
+    lagged = lag_within_key(legs, "registration", order, ["airport", "type", "actual_time"])
+    return lagged.select(
         "registration", "actual_time", "airport", "flight_code", "type",
-        F.lag("airport").over(w).alias("prev_airport"),
-        F.lag("type").over(w).alias("prev_type"),
-        prev_time.alias("prev_actual_time"),
-        F.timestamp_diff("MINUTE", prev_time, F.col("actual_time")).alias("gap_minutes"),
+        "prev_airport", "prev_type", F.col("prev_actual_time"),
+        F.timestamp_diff("MINUTE", F.col("prev_actual_time"), F.col("actual_time")).alias("gap_minutes"),
     )
 
 

@@ -128,11 +128,11 @@ def late_weather_lines(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- stored pages
 
 def _web(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "web_pages")
+    return read_table(spark, tables, "web_pages", spread=True)
 
 
 def _catalog(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "catalog_pages")
+    return read_table(spark, tables, "catalog_pages", spread=True)
 
 
 def _all_pages(spark: SparkSession, tables: str) -> DataFrame:

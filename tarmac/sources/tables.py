@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read table `name` from `folder`, stored as `<folder>/<name>.parquet`.
 
-    A table stored as a few large row groups scans as fewer partitions than
-    there are cores; such a scan is spread round-robin over the cores so the
-    parsing that follows runs in parallel. Large tables scan as many
-    partitions and are left as they are, with no extra shuffle.
+    With `spread`, a table stored as a few large row groups (which scans as
+    fewer partitions than there are cores) is spread round-robin over the
+    cores, so heavy per-row parsing before the first shuffle runs in
+    parallel. Large tables scan as many partitions and are left as they are,
+    with no extra shuffle.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
 def flight_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Raw flight rows: ten strings and the file each row came from."""
-    return read_table(spark, folder, "flight_feed")
+    return read_table(spark, folder, "flight_feed", spread=True)
 
 
 def weather_feed(spark: SparkSession, folder: str) -> DataFrame:
