@@ -393,3 +393,19 @@ def top_destinations(flights: DataFrame, share: float = 0.01) -> DataFrame:
         .filter(F.col("destination").isNotNull() & (F.col("flights") > F.col("total") * share))
         .select("destination", "flights")
     )
+
+
+def weekly_route_delays(delays: DataFrame, min_flights: int = 5) -> DataFrame:
+    """Weekly departure delay per route: flights, mean delay and late share, for routes flown enough.
+
+    Weeks start on Monday (of the scheduled time). One aggregation with
+    map-side combining; a hot airport's routes are spread over many keys.
+    """
+    return (
+        delays.filter((F.col("type") == "departure") & F.col("airport").isNotNull()
+                      & F.col("destination").isNotNull())
+        .groupBy("airport", "destination", F.date_trunc("week", "expected_time").cast("date").alias("week"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("delay_minutes").alias("mean_delay"),
+             F.avg((F.col("delay_minutes") >= LATE_MINUTES).cast("double")).alias("late_share"))
+        .filter(F.col("flights") >= min_flights)
+    )

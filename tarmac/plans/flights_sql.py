@@ -213,3 +213,11 @@ SELECT src_file, count(*) AS rows,
     AS late_rows
 FROM t GROUP BY src_file
 """
+
+WEEKLY_ROUTE_DELAYS_SQL = f"""
+WITH d AS ({FLIGHT_DELAYS_SQL})
+SELECT airport, destination, CAST(date_trunc('week', expected_time) AS DATE) AS week, count(*) AS flights,
+       avg(delay_minutes) AS mean_delay, avg(CASE WHEN delay_minutes >= 15 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d WHERE type = 'departure' AND airport IS NOT NULL AND destination IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 5
+"""

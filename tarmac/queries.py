@@ -379,3 +379,8 @@ def delay_prediction_with_weather(spark: SparkSession, tables: str) -> DataFrame
     model_dir = run_dir(spark, "delay_prediction_with_weather") + "/model"
     scored = pr.train_and_score(flights_with_weather(spark, tables), with_weather=True, model_path=model_dir)
     return scored.select(*PREDICTION_COLUMNS, "wind_speed", "delayed", "probability")
+
+
+def weekly_route_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly departure delay per route, for routes with at least five flights that week."""
+    return fl.weekly_route_delays(flight_delays(spark, tables))

@@ -14,6 +14,7 @@ CASES = [
     ("delay_by_weather", flights_sql.DELAY_BY_WEATHER_SQL),
     ("quarantine_flight_rows", flights_sql.QUARANTINE_FLIGHT_ROWS_SQL),
     ("feed_quality_report", flights_sql.FEED_QUALITY_REPORT_SQL),
+    ("weekly_route_delays", flights_sql.WEEKLY_ROUTE_DELAYS_SQL),
 ]
 
 
