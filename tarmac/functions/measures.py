@@ -37,6 +37,11 @@ def number_from_text(c) -> Column:
     return F.regexp_extract(joined, _NUMBER, 0).try_cast("double")
 
 
+def digits_only(c) -> Column:
+    """Every digit of the text run together as an integer (legacy reading): '-5°C' gives 5, '4.5' gives 45."""
+    return F.regexp_replace(col_of(c), r"[^0-9]", "").try_cast("long")
+
+
 def delay_index(c) -> Column:
     """A delay index read as a float; null when the text is not a number ('N/A')."""
     return col_of(c).try_cast("float")

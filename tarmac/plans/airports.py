@@ -19,18 +19,27 @@ AIRPORT_CODE = r"^[a-z]{3}$"
 MAX_AIRPORT_CODES = 26 ** 3
 
 
-def clean_airport_info(raw: DataFrame) -> DataFrame:
+def clean_airport_info(raw: DataFrame, literal: bool = False) -> DataFrame:
     """Typed statistics with the snapshot's UTC-minus-local offset in minutes; distinct rows.
 
     rating is the first number in the text ('78%' gives 78); the delay indexes
     are read as floats, 'N/A' giving null; temp and both clocks are dropped.
+    With `literal=True` the legacy arithmetic is kept: every non-digit of the
+    rating is deleted ('4.5' gives 45) and the offset is the raw clock
+    difference on one day, neither rounded nor wrapped.
     """
+    if literal:
+        rating = measures.digits_only("rating").cast("double")
+        offset = (clocks.hhmm_minutes("utc") - clocks.clock_minutes("local")).cast("int")
+    else:
+        rating = measures.number_from_text("rating")
+        offset = clocks.clock_difference("utc", "local")
     return raw.select(
         "airport",
-        measures.number_from_text("rating").alias("rating"),
+        rating.alias("rating"),
         measures.delay_index("arrival_delay_index").alias("arrival_delay_index"),
         measures.delay_index("departure_delay_index").alias("departure_delay_index"),
-        clocks.clock_difference("utc", "local").alias("time_diff"),
+        offset.alias("time_diff"),
     ).dropDuplicates()
 
 

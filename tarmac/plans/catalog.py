@@ -10,12 +10,13 @@ falling back to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import last_segment, url_slug
 from tarmac.operators import pages as pg
 from tarmac.operators.rows import require_key
+from tarmac.operators.tables import first_n_per_group
 
 INDEX_URL = "https://www.flightboard.example/airports"
 AIRCRAFT_INDEX_URL = "https://www.flightboard.example/data/aircraft"
@@ -95,12 +96,8 @@ def first_airports_per_country(lists: DataFrame, n: int = 5) -> DataFrame:
     The window filter is planned as a per-group limit, applied before the
     shuffle, so at most `n` rows per group per task move.
     """
-    w = Window.partitionBy("country", "url").orderBy("page_id", "pos")
-    return (
-        lists.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
-        .select("country", "url", "page_id", "pos", "name", "link", "rank")
-    )
+    return first_n_per_group(lists, ["country", "url"], ["page_id", "pos"], n).select(
+        "country", "url", "page_id", "pos", "name", "link", "rank")
 
 
 def aircraft_catalog(catalog_pages: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, time
     Adds `day` (the scheduled date) and `registration`, and keeps any extra
     input columns such as `src_file`. With `literal=True` the actual time keeps
     the scheduled date and 23:30-23:59 rounds to midnight of the same day, as
-    the original scripts computed; by default both roll over to the next day.
+    the legacy pipeline computed; by default both roll over to the next day.
     With `timed_only`, rows without both a scheduled and an actual time are
     dropped, tested on the parsed date and clocks rather than on the
     assembled timestamps, which keeps the test cheap where Spark pushes it.

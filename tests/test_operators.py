@@ -84,3 +84,33 @@ def test_hourly_weather_plan_broadcasts_offsets_and_runs_no_python(spark):
     for q in (queries.hourly_weather, queries.clean_flights, queries.clean_airport_info):
         text = q(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in text and "ArrowEval" not in text, q.__name__
+
+
+def test_literal_airport_info_keeps_the_legacy_arithmetic(spark):
+    from tarmac.plans.airports import clean_airport_info
+    from tarmac.sources.files import SNAPSHOT_SCHEMA
+
+    rows = [("78%", None, "1.5", "0.5", "10:15 UTC", "11:15 AM", "tun"),
+            ("N/A", None, "N/A", "2.0", "23:30 UTC", "12:30 AM", "osl"),
+            ("4.5", None, "0.25", "0.75", "06:00 UTC", "11:31 AM", "del")]
+    raw = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    lit = {r.airport: (r.rating, r.time_diff) for r in clean_airport_info(raw, literal=True).collect()}
+    assert lit == {"tun": (78.0, -60), "osl": (None, 1380), "del": (45.0, -331)}
+    default = {r.airport: (r.rating, r.time_diff) for r in clean_airport_info(raw).collect()}
+    assert default == {"tun": (78.0, -60), "osl": (None, -60), "del": (4.5, -330)}
+
+
+def test_table_helpers(spark):
+    from tarmac.operators.tables import first_n, first_n_per_group, union_batches, widen_records
+
+    a = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), ("y", 5)], "g string, v int")
+    b = spark.createDataFrame([("z", 9)], "g string, v int")
+    both = union_batches(a, b, a.limit(1))
+    assert both.count() == 6
+    assert [r.v for r in first_n(both, ["v"], 2).collect()] == [1, 1]
+    top = first_n_per_group(a, "g", [F.desc("v")], 2)
+    assert sorted((r.g, r.v, r.rank) for r in top.collect()) == [("x", 2, 2), ("x", 3, 1), ("y", 5, 1)]
+    m = spark.createDataFrame([(1, {"A": "1"}), (2, {"B": "2", "A": "3"})], "id int, m map<string,string>")
+    wide = widen_records(m, "m")
+    assert wide.columns == ["id", "A", "B"]
+    assert sorted(map(tuple, wide.collect())) == [(1, "1", None), (2, "3", "2")]
