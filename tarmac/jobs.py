@@ -18,6 +18,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import prediction as pr
 from tarmac.plans import weather as wx
 from tarmac.plans import weather_pages as wp
+from tarmac.plans.places import airport_countries
 from tarmac.sources import files, sinks
 from tarmac.sources.messages import deliver
 
@@ -135,7 +136,7 @@ def fleet_rows_job(catalog_pages: DataFrame, history: str) -> DataFrame:
 def weather_records_job(pages: DataFrame, airport_lists: DataFrame, out: str) -> DataFrame:
     """Write the wide weather records as one CSV folder per country and airport."""
     records = wp.weather_records(pages)
-    placed = records.join(wp.countries_of_airports(airport_lists), "airport", "left").withColumn(
+    placed = records.join(airport_countries(airport_lists), "airport", "left").withColumn(
         "country", F.coalesce("country", F.lit("unlisted"))).withColumn("extra", F.to_json("extra"))
     sinks.sink_csv_partitioned(placed, out, ["country", "airport"], header=True)
     return records

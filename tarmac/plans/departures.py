@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import country_from_file, pad_cells
+from tarmac.functions.text import pad_cells
 from tarmac.operators import pages as pg
+from tarmac.plans.places import airport_countries
 from tarmac.sources.files import BOARD_HEADER
 
 # Full English weekday names; a day header starts with one followed by a comma.
@@ -51,16 +52,6 @@ def dated_board_rows(pages: DataFrame, year=2024) -> DataFrame:
                         F.concat(last_header, F.lit(" "), F.lit(year).cast("string")).alias("date"))
 
 
-def airport_countries_by_code(airport_lists: DataFrame) -> DataFrame:
-    """Distinct (airport, country) pairs: list files named per country, links ending in the code."""
-    return (
-        airport_lists.filter(F.col("link").isNotNull())
-        .select(F.substring_index("link", "/", -1).alias("airport"), country_from_file("file_name").alias("country"))
-        .filter(F.col("country").isNotNull())
-        .dropDuplicates()
-    )
-
-
 def departure_boards(pages: DataFrame, airport_lists: DataFrame, year=2024) -> DataFrame:
     """Dated seven-cell board rows per country and airport.
 
@@ -68,7 +59,7 @@ def departure_boards(pages: DataFrame, airport_lists: DataFrame, year=2024) -> D
     an unlisted one gets a null country.
     """
     rows = dated_board_rows(pages, year)
-    return rows.join(airport_countries_by_code(airport_lists), "airport", "left").select(
+    return rows.join(airport_countries(airport_lists), "airport", "left").select(
         "country", "airport", "page_id", "row_idx", *CELLS, "date")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions import clocks, flights as ff
-from tarmac.functions.text import country_from_file
 from tarmac.operators.sequences import lag_within_key
+from tarmac.plans.places import airport_countries
 
 DEFAULT_YEAR = 2024
 # Delays of this many minutes or more count as late.
@@ -231,22 +231,6 @@ def recommend_flights(delays: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
-def airport_countries(airport_lists: DataFrame) -> DataFrame:
-    """Distinct (country, airport) pairs from airport list files.
-
-    The country is the slug of a '.csv' list file name and the airport is the
-    last path segment of each listed link. One row per pair; the table has one
-    row per listed airport, so it is small next to any flight table.
-    """
-    return (
-        airport_lists.filter(F.col("link").isNotNull())
-        .select(country_from_file("file_name").alias("country"),
-                F.substring_index("link", "/", -1).alias("airport"))
-        .filter(F.col("country").isNotNull())
-        .dropDuplicates()
-    )
-
-
 def flights_per_country(flights: DataFrame, airport_lists: DataFrame) -> DataFrame:
     """Monthly completed flights per country, with flights of unlisted airports under a null country.
 

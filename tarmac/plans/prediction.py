@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.plans.flights import LATE_MINUTES
+from tarmac.session import run_dir
 
 CUTOFF = "2024-05-01"
 # Weight of the overall late share when encoding a category value.
@@ -34,10 +35,8 @@ CATEGORIES = {
     "airline": ["airline"],
     "aircraft": ["aircraft"],
     "flight": ["flight_code"],
-    "kind": ["type"],
     "hour": ["hour"],
     "weekday": ["weekday"],
-    "airline_hour": ["airline", "hour"],
 }
 WEATHER = ["wind_direction", "wind_speed", "temperature", "dew_point", "pressure", "visibility"]
 
@@ -125,7 +124,13 @@ def train_and_score(flights: DataFrame, with_weather: bool = False, cutoff: str
 
     Returns the test rows with `delayed` and `probability` (of being late).
     """
-    rows = labelled(flights)
+    # The labelled rows are read by every encoding and every pass of the fit;
+    # writing them once as a compact table stops each read from re-cleaning
+    # the raw feed.
+    spark = flights.sparkSession
+    rows_path = run_dir(spark, "delay_model") + "/rows"
+    labelled(flights).write.parquet(rows_path)
+    rows = spark.read.parquet(rows_path)
     train, test = split(rows, cutoff)
     encodings, prior = fit_encodings(train)
     features = [f"te_{name}" for name in CATEGORIES]
@@ -141,7 +146,13 @@ def train_and_score(flights: DataFrame, with_weather: bool = False, cutoff: str
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
-    model = pipeline.fit(train_x.withColumn("label", F.col("delayed").cast("double")))
+    # The encoded training rows feed several passes (scaling, every optimiser
+    # iteration); keeping them saves recomputing the joins each time.
+    train_x = train_x.withColumn("label", F.col("delayed").cast("double")).select(*features, "label").persist()
+    try:
+        model = pipeline.fit(train_x)
+    finally:
+        train_x.unpersist()
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test_x)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import country_from_file
 from tarmac.operators import pages as pg
 
 # Labels with their own column in the wide record table, and the column names.
@@ -162,12 +161,3 @@ def rating_comparison(info: DataFrame, reviews: DataFrame) -> DataFrame:
         .select("airport", "stats_rating", "review_rating",
                 (F.col("review_rating") - F.col("stats_rating")).alias("difference"))
     )
-
-
-def countries_of_airports(lists: DataFrame) -> DataFrame:
-    """Distinct (airport, country) pairs from '.csv' airport list files."""
-    return (
-        lists.filter(F.col("link").isNotNull())
-        .select(F.substring_index("link", "/", -1).alias("airport"), country_from_file("file_name").alias("country"))
-        .filter(F.col("country").isNotNull()).dropDuplicates()
-    )
