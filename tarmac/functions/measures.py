@@ -75,11 +75,19 @@ def trailing_code(c) -> Column:
         F.when(c.isNotNull(), F.lit("")))
 
 
-def weather_measures(line) -> list[Column]:
-    """The six numeric measures of a weather line, named after WEATHER_LABELS."""
+def weather_measures(line, literal: bool = False) -> list[Column]:
+    """The six numeric measures of a weather line, named after WEATHER_LABELS.
+
+    With `literal=True` each value is all its digits run together, the legacy
+    reading ('-5°C' gives 5); clear-sky visibility is still 10000.
+    """
+    number = (lambda t: digits_only(t).cast("double")) if literal else number_from_text
     out = []
     for name, label in WEATHER_LABELS:
         text = labelled_field(line, label)
-        value = visibility(text) if name == "visibility" else number_from_text(text)
+        if name == "visibility":
+            value = F.when(text.contains(CLEAR_SKY), F.lit(CLEAR_SKY_METRES)).otherwise(number(text))
+        else:
+            value = number(text)
         out.append(value.alias(name))
     return out

@@ -17,17 +17,17 @@ from tarmac.plans.airports import joinable_offsets
 MEASURES = [name for name, _ in measures.WEATHER_LABELS]
 
 
-def parse_weather_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_weather_lines(lines: DataFrame, value: str = "value", literal: bool = False) -> DataFrame:
     """Parse lines into airport, UTC observation time and the six measures (no dedup, no offsets)."""
     v = F.col(value)
     return lines.select(
         measures.trailing_code(v).alias("airport"),
         clocks.observation_time(v).alias("observed_at"),
-        *measures.weather_measures(v),
+        *measures.weather_measures(v, literal),
     )
 
 
-def weather_observations(lines: DataFrame, offsets: DataFrame) -> DataFrame:
+def weather_observations(lines: DataFrame, offsets: DataFrame, literal: bool = False) -> DataFrame:
     """Typed observations, one per distinct line text, with local time from the airport's offset.
 
     The offset table is joined by broadcast: it is restricted to three-letter
@@ -35,7 +35,7 @@ def weather_observations(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     airports keep their rows with a null local time.
     """
     distinct_lines = lines.select("value").dropDuplicates()
-    parsed = parse_weather_lines(distinct_lines)
+    parsed = parse_weather_lines(distinct_lines, literal=literal)
     return parsed.join(joinable_offsets(offsets), "airport", "left").select(
         "airport",
         "observed_at",
@@ -44,12 +44,20 @@ def weather_observations(lines: DataFrame, offsets: DataFrame) -> DataFrame:
     )
 
 
-def with_local_hour(obs: DataFrame) -> DataFrame:
-    """Add rounded_hour: local time rounded to the nearest hour, half past rounding up."""
+def with_local_hour(obs: DataFrame, literal: bool = False) -> DataFrame:
+    """Add rounded_hour: local time rounded to the nearest hour, half past rounding up.
+
+    With `literal=True`, 23:30-23:59 rounds to midnight of the same day, as
+    the legacy pipeline did.
+    """
+    if literal:
+        t = F.col("local_time")
+        minutes = clocks.nearest_hour_minutes(F.hour(t) * 60 + F.minute(t))
+        return obs.withColumn("rounded_hour", clocks.at_minutes(F.to_date(t), F.pmod(minutes, F.lit(1440))))
     return obs.withColumn("rounded_hour", clocks.nearest_hour("local_time"))
 
 
-def hourly_weather(obs: DataFrame) -> DataFrame:
+def hourly_weather(obs: DataFrame, literal: bool = False) -> DataFrame:
     """Arithmetic mean of each measure per airport and rounded local hour.
 
     Unknown airports and lines without a stamp stay as their own groups. The
@@ -57,7 +65,7 @@ def hourly_weather(obs: DataFrame) -> DataFrame:
     per (airport, hour) it has seen.
     """
     return (
-        with_local_hour(obs)
+        with_local_hour(obs, literal)
         .groupBy("airport", "rounded_hour")
         .agg(*[F.avg(m).alias(m) for m in MEASURES])
     )

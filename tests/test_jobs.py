@@ -164,3 +164,16 @@ def test_rewrite_dataset_replaces_in_place_and_keeps_the_old_version(spark, scra
         write=lambda df, p: sinks.sink_csv(df, p, header=True))
     assert sorted(r.url for r in files.scan_csv_header(spark, path).collect()) == ["u/a", "u/d"]
     assert files.scan_csv_header(spark, previous).count() == 4
+
+
+def test_literal_weather_keeps_the_legacy_arithmetic(spark, scratch):
+    from tarmac.plans import airports as ap
+    from tarmac.plans import weather as wx
+
+    stats = write(f"{scratch}/stats", "airports_info.csv", STATS_CSV)
+    lines = write(f"{scratch}/lines", "weather.txt", WEATHER_TXT)
+    info = ap.clean_airport_info(files.scan_csv(spark, stats, files.SNAPSHOT_SCHEMA), literal=True)
+    obs = wx.weather_observations(files.scan_lines(spark, lines), ap.airport_offsets(info), literal=True)
+    hourly = {(r.airport, r.rounded_hour): r for r in wx.hourly_weather(obs, literal=True).collect()}
+    osl = hourly[("osl", ts("03-07 00:00"))]
+    assert (osl.temperature, osl.dew_point) == (5.0, 8.0)
