@@ -29,20 +29,27 @@ FAMILY_TITLE = "Aircraft family code"
 REGISTRATION_CLASS = "regLinks"
 
 
-def scan_pages(pages: DataFrame, extractor, schema: str, *args) -> DataFrame:
-    """Run `extractor(root, url, *args)` on every page; output is `page_id` plus `schema` columns.
+def scan_pages(pages: DataFrame, extractor, schema: str, *args, keep=()) -> DataFrame:
+    """Run `extractor(root, url, *args)` on every page; output is `page_id`, the `keep` columns, then `schema`.
 
-    Only page_id, url and html are sent to Python.
+    Only page_id, url, html and the `keep` columns are sent to Python; the
+    `keep` columns are copied onto every row found on the page, so no join
+    back to the pages is needed.
     """
     import pandas as pd
 
-    out_schema = "page_id bigint, " + schema
+    keep = list(keep)
+    types = dict((f.name, f.dataType.simpleString()) for f in pages.schema.fields)
+    kept = "".join(f"{c} {types[c]}, " for c in keep)
+    out_schema = "page_id bigint, " + kept + schema
     names = [f.strip().split(" ")[0] for f in _split_schema(schema)]
+    inputs = ["page_id", "url", "html"] + [c for c in keep if c not in ("page_id", "url", "html")]
 
     def run(batches):
         for pdf in batches:
             rows = []
-            for page_id, url, html in zip(pdf["page_id"], pdf["url"], pdf["html"]):
+            extra = [pdf[c] for c in keep]
+            for i, (page_id, url, html) in enumerate(zip(pdf["page_id"], pdf["url"], pdf["html"])):
                 root = _html.parse(html)
                 if root is None:
                     continue
@@ -50,11 +57,12 @@ def scan_pages(pages: DataFrame, extractor, schema: str, *args) -> DataFrame:
                     found = extractor(root, url, *args)
                 except Exception:
                     found = []
+                carried = tuple(col.iat[i] for col in extra)
                 for r in found:
-                    rows.append((int(page_id), *r))
-            yield pd.DataFrame(rows, columns=["page_id", *names])
+                    rows.append((int(page_id), *carried, *r))
+            yield pd.DataFrame(rows, columns=["page_id", *keep, *names])
 
-    return pages.select("page_id", "url", "html").mapInPandas(run, out_schema)
+    return pages.select(*inputs).mapInPandas(run, out_schema)
 
 
 def _split_schema(schema: str) -> list[str]:
@@ -99,9 +107,9 @@ def links_by_class(pages: DataFrame, cls: str = REGISTRATION_CLASS) -> DataFrame
     return scan_pages(pages, _html.extract_links_by_class, "pos int, text string, href string", cls)
 
 
-def board_rows(pages: DataFrame, table_class: str = BOARD_TABLE_CLASS) -> DataFrame:
+def board_rows(pages: DataFrame, table_class: str = BOARD_TABLE_CLASS, keep=()) -> DataFrame:
     """Stripped td texts of each row of the first table with exactly this class; rows without td skipped."""
-    return scan_pages(pages, _html.extract_board_rows, "row_idx int, cells array<string>", table_class)
+    return scan_pages(pages, _html.extract_board_rows, "row_idx int, cells array<string>", table_class, keep=keep)
 
 
 def fleet_rows(pages: DataFrame) -> DataFrame:
@@ -124,10 +132,11 @@ def page_date(pages: DataFrame) -> DataFrame:
     return scan_pages(pages, _html.extract_page_date, "date string")
 
 
-def weather_page_lists(pages: DataFrame) -> DataFrame:
+def weather_page_lists(pages: DataFrame, keep=()) -> DataFrame:
     """Observation maps together with their page's date, from one parse of each page."""
-    return scan_pages(pages, _html.extract_weather_page, "list_idx int, items array<string>, date string").select(
-        "page_id", "list_idx", items_to_map("items").alias("record"), "date")
+    found = scan_pages(pages, _html.extract_weather_page, "list_idx int, items array<string>, date string",
+                       keep=keep)
+    return found.select("page_id", *keep, "list_idx", items_to_map("items").alias("record"), "date")
 
 
 def review_rating(pages: DataFrame) -> DataFrame:

@@ -41,8 +41,7 @@ def dated_board_rows(pages: DataFrame, year=2024) -> DataFrame:
 
     Columns: airport, page_id, row_idx, c1..c7, is_header, date.
     """
-    dep = departure_pages(pages)
-    rows = pg.board_rows(dep).join(dep.select("page_id", "airport"), "page_id")
+    rows = pg.board_rows(departure_pages(pages), keep=["airport"])
     padded = pad_cells("cells", BOARD_WIDTH)
     cells = rows.select("airport", "page_id", "row_idx", *[F.get(padded, i).alias(c) for i, c in enumerate(CELLS)])
     header = is_day_header(F.col("c1"))

@@ -38,8 +38,7 @@ def weather_pages(pages: DataFrame) -> DataFrame:
 
 def weather_records(pages: DataFrame) -> DataFrame:
     """One wide row per observation list: known labels as columns, the rest in `extra`."""
-    wp = weather_pages(pages)
-    lists = pg.weather_page_lists(wp).join(wp.select("page_id", "airport"), "page_id")
+    lists = pg.weather_page_lists(weather_pages(pages), keep=["airport"])
     known = [label for _, label in RECORD_LABELS]
     extra = F.map_filter("record", lambda k, v: ~k.isin(known))
     return lists.select(
