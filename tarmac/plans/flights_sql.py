@@ -7,7 +7,7 @@ it does not share the Spark code's parsing.
 """
 
 # Raw flight rows typed: scheduled date and clocks read with strptime.
-_TYPED_FLIGHTS = r"""
+TYPED_FLIGHTS_SQL = r"""
   SELECT f.*,
     CASE WHEN regexp_matches(f.date, '[A-Za-z]{3} \d{1,2}(\D|$)') THEN
       try_strptime(regexp_extract(f.date, '([A-Za-z]{3}) (\d{1,2})(\D|$)', 1) || ' '
@@ -20,7 +20,7 @@ _TYPED_FLIGHTS = r"""
 """
 
 CLEAN_FLIGHTS_SQL = rf"""
-WITH typed AS ({_TYPED_FLIGHTS}),
+WITH typed AS ({TYPED_FLIGHTS_SQL}),
 timed AS (
   SELECT *,
     sched_day + (sched_clock - DATE '1900-01-01') AS expected_time,
@@ -68,7 +68,7 @@ FROM d GROUP BY ALL
 """
 
 CANCELLATION_RATES_SQL = rf"""
-WITH typed AS ({_TYPED_FLIGHTS}),
+WITH typed AS ({TYPED_FLIGHTS_SQL}),
 flights AS (
   SELECT airport, flight_code, type, CAST(sched_day AS DATE) AS day,
          bool_or(coalesce(status = 'Canceled', false)) AS canceled
@@ -116,7 +116,7 @@ SELECT airport, destination, rank, flight_code, flights, mean_delay FROM (
 """
 
 AIRCRAFT_ROTATIONS_SQL = rf"""
-WITH typed AS ({_TYPED_FLIGHTS}),
+WITH typed AS ({TYPED_FLIGHTS_SQL}),
 timed AS (
   SELECT *, sched_day + (sched_clock - DATE '1900-01-01') AS expected_time,
     (extract('hour' FROM status_clock) * 60 + extract('minute' FROM status_clock))
@@ -188,7 +188,7 @@ FROM d GROUP BY ALL
 """
 
 QUARANTINE_FLIGHT_ROWS_SQL = rf"""
-WITH t AS ({_TYPED_FLIGHTS})
+WITH t AS ({TYPED_FLIGHTS_SQL})
 SELECT airport, time, flight_code, destination, airline, aircraft, color, status, date, type, src_file,
   CASE WHEN NOT coalesce(regexp_full_match(airport, '[a-z]{{3}}'), false) THEN 'airport'
        WHEN flight_code IS NULL OR flight_code = '' THEN 'flight_code'
@@ -200,7 +200,7 @@ FROM t WHERE reason IS NOT NULL
 """
 
 FEED_QUALITY_REPORT_SQL = rf"""
-WITH t AS ({_TYPED_FLIGHTS})
+WITH t AS ({TYPED_FLIGHTS_SQL})
 SELECT src_file, count(*) AS rows,
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM flight_feed f2 WHERE f2.src_file = t.src_file)) AS repeated_rows,
   sum((airport IS NULL)::INT + (time IS NULL)::INT + (flight_code IS NULL)::INT + (destination IS NULL)::INT
