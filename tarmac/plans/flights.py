@@ -29,16 +29,13 @@ FLIGHT_COLUMNS = [
 ]
 
 
-def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, timed_only: bool = False) -> DataFrame:
+def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False) -> DataFrame:
     """Type every raw flight row, without filtering or removing repeats.
 
     Adds `day` (the scheduled date) and `registration`, and keeps any extra
     input columns such as `src_file`. With `literal=True` the actual time keeps
     the scheduled date and 23:30-23:59 rounds to midnight of the same day, as
     the legacy pipeline computed; by default both roll over to the next day.
-    With `timed_only`, rows without both a scheduled and an actual time are
-    dropped, tested on the parsed date and clocks rather than on the
-    assembled timestamps, which keeps the test cheap where Spark pushes it.
     """
     extra = [c for c in raw.columns if c not in RAW_COLUMNS]
     # Parse each clock and the date once; the next projection only combines them.
@@ -48,9 +45,6 @@ def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, time
         clocks.clock_minutes("time").alias("__sched"),
         clocks.clock_minutes(ff.status_clock("status")).alias("__status_min"),
     )
-    if timed_only:
-        parsed = parsed.filter(F.col("__day").isNotNull() & F.col("__sched").isNotNull()
-                               & F.col("__status_min").isNotNull())
     day, sched, status_min = F.col("__day"), F.col("__sched"), F.col("__status_min")
     expected = clocks.at_minutes(day, sched)
     if literal:
@@ -77,6 +71,16 @@ def typed_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, time
     )
 
 
+def distinct_where(df: DataFrame, cols, cond) -> DataFrame:
+    """Distinct rows of `cols` that satisfy `cond`, testing `cond` after the de-duplication.
+
+    The condition travels through the aggregation as an aggregate value, so
+    Spark applies it to the computed columns after the shuffle instead of
+    pushing it down to the scan, where it would recompute derived columns.
+    """
+    return df.groupBy(*cols).agg(F.max(cond).alias("__keep")).filter(F.col("__keep")).select(*cols)
+
+
 def clean_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, timed_only: bool = False) -> DataFrame:
     """Typed, distinct completed flights.
 
@@ -85,9 +89,16 @@ def clean_flights(raw: DataFrame, year=DEFAULT_YEAR, literal: bool = False, time
     from the aircraft, derives scheduled and actual wall-clock times and the
     nearest hour, and removes repeated rows. Repeats that differ only in board
     colour collapse because colour is not kept.
+
+    With `timed_only`, only flights with both times are kept. The test is
+    carried through the de-duplication as an aggregate and applied after it,
+    on the columns already computed, so Spark cannot push it down to the scan
+    where it would parse every date and clock a second time.
     """
-    typed = typed_flights(raw.filter(ff.is_completed("status")), year, literal, timed_only)
-    return typed.select(*FLIGHT_COLUMNS).dropDuplicates()
+    typed = typed_flights(raw.filter(ff.is_completed("status")), year, literal).select(*FLIGHT_COLUMNS)
+    if not timed_only:
+        return typed.dropDuplicates()
+    return distinct_where(typed, FLIGHT_COLUMNS, F.col("expected_time").isNotNull() & F.col("actual_time").isNotNull())
 
 
 def flight_delays(flights: DataFrame, timed: bool = True) -> DataFrame:
@@ -194,12 +205,10 @@ def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
     `operators.sequences`), so a registration with a very large share of the
     rows is spread over many tasks instead of one.
     """
-    legs = (
-        typed_flights(raw.filter(ff.is_completed("status")), year, timed_only=True)
-        .filter(F.col("registration").isNotNull())
-        .select("registration", "actual_time", "airport", "flight_code", "type")
-        .dropDuplicates()
-    )
+    leg_cols = ["registration", "actual_time", "airport", "flight_code", "type"]
+    legs = distinct_where(
+        typed_flights(raw.filter(ff.is_completed("status")), year).select(*leg_cols), leg_cols,
+        F.col("registration").isNotNull() & F.col("actual_time").isNotNull())
     order = ["actual_time", "airport", "flight_code", "type"]
     lagged = lag_within_key(legs, "registration", order, ["airport", "type", "actual_time"])
     return lagged.select(
