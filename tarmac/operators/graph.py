@@ -2,8 +2,9 @@
 
 Both are iterative DataFrame joins. Each round joins the current frontier
 with the edges, removes what was already reached (an anti-join), and writes
-the result as a Parquet table under the shared checkpoint folder, reading it
-back for the next round. That cuts the lineage, so a lost executor
+what it found as a Parquet table under the shared checkpoint folder, reading
+it back for the next round; a breadth-first search writes only each round's
+new frontier. That cuts the lineage, so a lost executor
 recomputes at most one round, and each round is computed once. The loop on
 the driver only asks whether a round found anything; no data passes through
 it. Rounds are bounded by the graph's diameter.
@@ -11,6 +12,8 @@ it. Rounds are bounded by the graph's diameter.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,20 +45,22 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
     """
     rounds = _Rounds(edges.sparkSession, "bfs")
     edges = rounds.settle(edges.select("src", "dst").dropDuplicates())
-    visited = rounds.settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))
+    levels = [rounds.settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))]
     for k in range(1, max_rounds + 1):
-        frontier = visited.filter(F.col("hops") == k - 1)
+        visited = reduce(lambda a, b: a.unionByName(b), levels).select("source", "node")
+        frontier = levels[-1]
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .select("source", F.col("dst").alias("node"))
             .dropDuplicates()
-            .join(visited.select("source", "node"), ["source", "node"], "left_anti")
+            .join(visited, ["source", "node"], "left_anti")
             .withColumn("hops", F.lit(k))
         )
-        visited = rounds.settle(visited.unionByName(step))
-        if visited.filter(F.col("hops") == k).isEmpty():
+        found = rounds.settle(step)
+        if found.isEmpty():
             break
-    return visited
+        levels.append(found)
+    return reduce(lambda a, b: a.unionByName(b), levels)
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
