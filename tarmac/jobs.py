@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators import pages as pg
 from tarmac.plans import airports as ap
 from tarmac.plans import boards as bd
 from tarmac.plans import catalog as cat
@@ -96,7 +97,7 @@ def airport_catalog_job(spark: SparkSession, catalog_pages: DataFrame, countries
     """Write the airport URL list (one per line); return the number of selected country links."""
     index = catalog_pages.filter(F.col("url") == cat.INDEX_URL)
     selected = cat.count_links(cat.distinct_links(
-        cat.allowed_countries(cat.pg.links_in_table(index), countries))).first()[0]
+        cat.allowed_countries(pg.links_in_table(index), countries))).first()[0]
     sinks.sink_lines(cat.airport_catalog(catalog_pages, countries), "airport_url", out, mode="overwrite")
     return selected
 
@@ -128,7 +129,7 @@ def aircraft_catalog_job(catalog_pages: DataFrame, out: str) -> DataFrame:
 
 def fleet_rows_job(catalog_pages: DataFrame, history: str) -> DataFrame:
     """Append fleet rows of the aircraft family pages to the aircraft history (JSON lines)."""
-    rows = cat.pg.fleet_rows(catalog_pages.filter(F.col("url").contains("/data/aircraft/")))
+    rows = pg.fleet_rows(catalog_pages.filter(F.col("url").contains("/data/aircraft/")))
     rows.write.mode("append").json(history)
     return rows
 
