@@ -273,13 +273,20 @@ def flights_with_weather(flights: DataFrame, hourly: DataFrame) -> DataFrame:
         *FLIGHT_COLUMNS, "wind_direction", "wind_speed", "temperature", "dew_point", "pressure", "visibility")
 
 
-def delay_by_weather(with_weather: DataFrame) -> DataFrame:
-    """Mean delay and delayed share by wind-speed band (10 kt) and visibility band."""
+def delay_by_weather(with_weather: DataFrame, timed: bool = False) -> DataFrame:
+    """Mean delay and delayed share by wind-speed band (10 kt) and visibility band.
+
+    With `timed=True` the flights are known to have both times (from
+    `clean_flights(raw, timed_only=True)`), and no test is added that Spark
+    would push down to the scan.
+    """
     delay = F.timestamp_diff("MINUTE", F.col("expected_time"), F.col("actual_time"))
     vis = F.col("visibility")
     band = (F.when(vis >= 10000, "clear").when(vis >= 5000, "reduced").when(vis < 5000, "low"))
+    rows = with_weather if timed else with_weather.filter(
+        F.col("actual_time").isNotNull() & F.col("expected_time").isNotNull())
     return (
-        with_weather.filter(F.col("actual_time").isNotNull() & F.col("expected_time").isNotNull())
+        rows
         .select((F.floor(F.col("wind_speed") / 10) * 10).cast("double").alias("wind_band"),
                 band.alias("visibility_band"), delay.alias("delay"))
         .groupBy("wind_band", "visibility_band")

@@ -317,7 +317,8 @@ def flights_with_weather(spark: SparkSession, tables: str) -> DataFrame:
 
 def delay_by_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Delay by wind-speed and visibility band."""
-    return fl.delay_by_weather(flights_with_weather(spark, tables))
+    timed = fl.clean_flights(flight_feed(spark, tables), timed_only=True)
+    return fl.delay_by_weather(fl.flights_with_weather(timed, hourly_weather(spark, tables)), timed=True)
 
 
 def quarantine_flight_rows(spark: SparkSession, tables: str) -> DataFrame:
