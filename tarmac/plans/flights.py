@@ -187,14 +187,19 @@ def busiest_routes(flights: DataFrame, n: int = 20) -> DataFrame:
 
 
 def hourly_departure_counts(flights: DataFrame) -> DataFrame:
-    """Completed departures and arrivals per airport and rounded local hour."""
+    """Completed departures and arrivals per airport and rounded local hour (null hours left out).
+
+    The null-hour group is dropped after the aggregation through an aggregate
+    flag, so the test is not pushed down to re-parse clocks at the scan.
+    """
     return (
-        flights.filter(F.col("rounded_hour").isNotNull())
-        .groupBy("airport", "rounded_hour")
+        flights.groupBy("airport", "rounded_hour")
         .agg(
             F.count_if(F.col("type") == "departure").alias("departures"),
             F.count_if(F.col("type") == "arrival").alias("arrivals"),
+            F.max(F.col("rounded_hour").isNotNull()).alias("__keep"),
         )
+        .filter(F.col("__keep")).drop("__keep")
     )
 
 
@@ -348,14 +353,17 @@ def approx_distinct_flights(flights: DataFrame, lg_config_k: int = 12) -> DataFr
     The DataSketches HLL sketch keeps exact hash coupons while a group is
     small (so small counts come out exact) and switches to a fixed-size HLL
     array (relative error about 1.6% at lgConfigK 12) as it grows; memory per
-    group never exceeds the array, and sketches of partial data merge.
+    group never exceeds the array, and sketches of partial data merge. Rows
+    without a code are left out of the sketch; groups without airport, day or
+    any code are dropped after the aggregation, so the test does not re-parse
+    times at the scan.
     """
-    sketch = F.hll_sketch_agg("flight_code", lg_config_k)
     return (
-        flights.filter(F.col("airport").isNotNull() & F.col("flight_code").isNotNull()
-                       & F.col("expected_time").isNotNull())
-        .groupBy("airport", F.to_date("expected_time").alias("day"))
-        .agg(F.hll_sketch_estimate(sketch).alias("distinct_codes"))
+        flights.groupBy("airport", F.to_date("expected_time").alias("day"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("flight_code", lg_config_k)).alias("distinct_codes"),
+             F.max(F.col("flight_code").isNotNull() & F.col("airport").isNotNull()
+                   & F.col("expected_time").isNotNull()).alias("__keep"))
+        .filter(F.col("__keep")).drop("__keep")
     )
 
 
