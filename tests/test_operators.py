@@ -114,3 +114,18 @@ def test_table_helpers(spark):
     wide = widen_records(m, "m")
     assert wide.columns == ["id", "A", "B"]
     assert sorted(map(tuple, wide.collect())) == [(1, "1", None), (2, "3", "2")]
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from support import assert_same_rows
+
+    folder = tables_dir("odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    wide = {n: getattr(queries, n)(spark, folder).toPandas()
+            for n in ("hourly_weather", "clean_flights", "aircraft_rotations", "departure_boards")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        for name, expected in wide.items():
+            assert_same_rows(getattr(queries, name)(spark, folder), expected)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
