@@ -155,14 +155,17 @@ def cancellation_rates(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
         raw.filter(F.col("airport").isNotNull() & F.col("flight_code").isNotNull())
         .select("airport", "flight_code", "type", day.alias("day"),
                 (F.col("status") == "Canceled").alias("is_canceled"))
-        .filter(F.col("day").isNotNull())
         .groupBy("airport", "flight_code", "type", "day")
         .agg(F.max(F.coalesce("is_canceled", F.lit(False))).alias("canceled"))
     )
+    # Rows without a date are dropped after the aggregation, through an
+    # aggregate flag, so the date is parsed once rather than again at the scan.
     return (
         per_flight.groupBy("airport", "day")
-        .agg(F.count(F.lit(1)).alias("flights"), F.count_if("canceled").alias("canceled"))
-        .withColumn("rate", F.col("canceled") / F.col("flights"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.count_if("canceled").alias("canceled"),
+             F.max(F.col("day").isNotNull()).alias("__keep"))
+        .filter(F.col("__keep"))
+        .select("airport", "day", "flights", "canceled", (F.col("canceled") / F.col("flights")).alias("rate"))
     )
 
 
