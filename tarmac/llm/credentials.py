@@ -164,9 +164,9 @@ def mask_credentials(df: DataFrame, findings: DataFrame, key: str = "doc_id", te
     """
     secrets = findings.where("is_credential").groupBy(F.col(key).alias("found_in")).agg(F.collect_set("value").alias("found"))
     suspect = F.coalesce(df[text].rlike(CANDIDATE), F.lit(False))
-    joined = df.where(suspect).join(secrets, df[key].eqNullSafe(F.col("found_in")), "left")
+    joined = df.where(suspect).join(secrets, df[key].eqNullSafe(secrets["found_in"]), "left")
     # Longer values first, so that one that contains another goes as a whole.
-    ordered = F.array_sort("found", lambda a, b: F.length(b) - F.length(a))
-    masked = F.when(F.col("found").isNull(), df[text]).otherwise(
+    ordered = F.array_sort(secrets["found"], lambda a, b: F.length(b) - F.length(a))
+    masked = F.when(secrets["found"].isNull(), df[text]).otherwise(
         F.aggregate(ordered, df[text], lambda body, value: F.replace(body, value, F.lit(MASK))))
     return df.where(~suspect).unionByName(joined.select(*[masked.alias(c) if c == text else df[c] for c in df.columns]))
