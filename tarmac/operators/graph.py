@@ -13,6 +13,7 @@ it. Rounds are bounded by the graph's diameter.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class _Rounds:
         return self.spark.read.parquet(path)
 
 
-def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def bfs_levels(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Fewest hops from each start to every node it reaches.
 
     edges: (src, dst). starts: (source, node), the nodes at hop 0 for each
@@ -46,7 +47,7 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
     rounds = _Rounds(edges.sparkSession, "bfs")
     edges = rounds.settle(edges.select("src", "dst").dropDuplicates())
     levels = [rounds.settle(starts.select("source", "node").dropDuplicates().withColumn("hops", F.lit(0)))]
-    for k in range(1, max_rounds + 1):
+    for k in count(1):
         visited = reduce(lambda a, b: a.unionByName(b), levels).select("source", "node")
         frontier = levels[-1]
         step = (
@@ -63,7 +64,7 @@ def bfs_levels(edges: DataFrame, starts: DataFrame, max_rounds: int = 1000) -> D
     return reduce(lambda a, b: a.unionByName(b), levels)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its connected component.
 
     edges: (src, dst), read as undirected. Min-label propagation: every round
@@ -75,7 +76,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).dropDuplicates())
     labels = rounds.settle(both.select(F.col("src").alias("node")).dropDuplicates()
                      .withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offered = (
             both.join(labels.withColumnRenamed("node", "src"), "src")
             .select(F.col("dst").alias("node"), F.col("component").alias("offer"))
