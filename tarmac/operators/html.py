@@ -10,6 +10,7 @@ plain tuples for one page and never raises on malformed input.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 from urllib.parse import urldefrag, urljoin
 
@@ -82,6 +83,9 @@ class Element:
         return False
 
 
+_UNFINISHED_TAG = re.compile(r"<[A-Za-z/!?]")
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -129,21 +133,27 @@ class _TreeBuilder(HTMLParser):
             if t in stop:
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # Browsers read an unknown marked section as a comment.
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if data:
             self.stack[-1].children.append(data)
 
 
 def parse(html: str | None) -> Element | None:
-    """Parse a page leniently; None for a null or empty page."""
+    """Parse a page leniently; None for a null or empty page.
+
+    A tag that the page's end cuts off is left out, as browsers do.
+    """
     if not html:
         return None
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    if _UNFINISHED_TAG.match(builder.rawdata):
+        builder.rawdata = ""
+    builder.close()
     return builder.root
 
 
@@ -281,7 +291,10 @@ def extract_airport_stats(root, url):
 
 
 def extract_link_targets(root, url):
-    """Distinct URLs linked from a page: hrefs resolved against the page URL, fragments removed."""
+    """Distinct URLs linked from a page: hrefs resolved against the page URL, fragments removed.
+
+    A link whose href is no URL leads nowhere and is left out.
+    """
     seen = []
     found = set()
     for a in root.iter():
@@ -290,7 +303,10 @@ def extract_link_targets(root, url):
         target = resolve(url, a.attrs["href"])
         if target is None:
             continue
-        target = urldefrag(target)[0]
+        try:
+            target = urldefrag(target)[0]
+        except ValueError:
+            continue
         if target not in found:
             found.add(target)
             seen.append((target,))

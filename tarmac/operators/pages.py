@@ -53,12 +53,8 @@ def scan_pages(pages: DataFrame, extractor, schema: str, *args, keep=()) -> Data
                 root = _html.parse(html)
                 if root is None:
                     continue
-                try:
-                    found = extractor(root, url, *args)
-                except Exception:
-                    found = []
                 carried = tuple(col.iat[i] for col in extra)
-                for r in found:
+                for r in extractor(root, url, *args):
                     rows.append((int(page_id), *carried, *r))
             yield pd.DataFrame(rows, columns=["page_id", *keep, *names])
 
