@@ -85,28 +85,22 @@ def observation_tables(records: DataFrame) -> DataFrame:
     """One message per airport page: its observations as a text table with aligned columns.
 
     A page is one fetch of one airport, so each message is bounded by page
-    size. Column widths are the longest value (or header) of each column on
-    that page.
+    size. The columns are Date, the known labels, and any other label on the
+    page; each is as wide as its longest value or its header.
     """
-    cols = [("Date", F.col("date"))] + [(label, F.col(name)) for name, label in RECORD_LABELS
-                                        if name != "remarks"]
-    cells = F.array(*[F.coalesce(c, F.lit("")) for _, c in cols])
-    grouped = records.groupBy("airport", "page_id").agg(
-        F.collect_list(F.struct("list_idx", cells.alias("cells"))).alias("rows"))
-    rows = F.transform(F.array_sort("rows"), lambda r: r["cells"])
-    header = F.array(*[F.lit(h) for h, _ in cols])
-    table = F.concat(F.array(header), rows)
-
-    def width(i):
-        return F.array_max(F.transform(table, lambda r: F.length(F.get(r, i))))
-
-    widths = [width(i) for i in range(len(cols))]
-
-    def line(r):
-        return F.array_join(F.array(*[F.rpad(F.get(r, i), widths[i], " ") for i in range(len(cols))]), " | ")
-
-    text = F.array_join(F.transform(table, line), "\n")
-    return grouped.select(F.col("airport").alias("key"), "page_id", text.alias("value"))
+    known = F.array(F.lit("Date"), *[F.lit(label) for _, label in RECORD_LABELS])
+    cells = F.map_concat(F.create_map(F.lit("Date"), F.coalesce("date", F.lit(""))), record_map(records))
+    grouped = records.select("airport", "page_id", "list_idx", cells.alias("cells")).groupBy("airport", "page_id").agg(
+        F.sort_array(F.collect_list(F.struct("list_idx", F.map_entries("cells").alias("cells")))).alias("rows"))
+    labels = F.array_sort(F.flatten(F.transform("rows", lambda r: r["cells"]["key"])))
+    headed = grouped.withColumn("header", F.array_distinct(F.concat(known, labels)))
+    tabled = headed.withColumn("table", F.concat(F.array("header"), F.transform("rows", lambda r: F.transform(
+        "header", lambda h: F.coalesce(F.map_from_entries(r["cells"])[h], F.lit(""))))))
+    measured = tabled.withColumn("widths", F.transform(
+        "header", lambda _, i: F.array_max(F.transform("table", lambda r: F.length(F.get(r, i))))))
+    line = lambda r: F.array_join(F.transform(r, lambda c, i: F.rpad(c, F.get("widths", i), F.lit(" "))), " | ")
+    return measured.select(
+        F.col("airport").alias("key"), "page_id", F.array_join(F.transform("table", line), "\n").alias("value"))
 
 
 def reviews_by_link(lists: DataFrame, pages: DataFrame) -> DataFrame:
