@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import pad_cells
 from tarmac.operators import pages as pg
 from tarmac.plans.places import airport_countries
+from tarmac.session import run_dir
 from tarmac.sources.files import BOARD_HEADER
 
 # Full English weekday names; a day header starts with one followed by a comma.
@@ -96,16 +97,22 @@ def board_csv_messages(boards: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataF
     without a window over the whole airport: row counts per page (one row per
     page) give each page's offset, and each row adds its place in its page.
     A message therefore collects at most `chunk_rows` rows, however large an
-    airport's board history grows.
+    airport's board history grows. The rows are written once to the shared
+    folder, as they are read for the counts and again for the messages.
     """
     key_cols = ["country", "airport"]
+    path = f"{run_dir(boards.sparkSession, 'boards')}/rows"
+    boards.write.parquet(path)
+    boards = boards.sparkSession.read.parquet(path)
     per_page = boards.groupBy(*key_cols, "page_id").agg(F.count(F.lit(1)).alias("n"))
     offsets = per_page.select(
         *key_cols, "page_id",
         (F.sum("n").over(Window.partitionBy(*key_cols).orderBy("page_id")
                          .rowsBetween(Window.unboundedPreceding, -1))).alias("offset"))
     in_page = F.row_number().over(Window.partitionBy(*key_cols, "page_id").orderBy("row_idx")) - 1
-    numbered = boards.withColumn("in_page", in_page).join(offsets, key_cols + ["page_id"], "left")
+    numbered = boards.withColumn("in_page", in_page)
+    same_page = [numbered[c].eqNullSafe(offsets[c]) for c in [*key_cols, "page_id"]]
+    numbered = numbered.join(offsets, same_page, "left").drop(*[offsets[c] for c in [*key_cols, "page_id"]])
     numbered = numbered.withColumn("idx", F.coalesce("offset", F.lit(0)) + F.col("in_page"))
     lines = numbered.select(
         *key_cols, (F.col("idx") / chunk_rows).cast("int").alias("chunk"), "idx",
