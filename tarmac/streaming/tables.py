@@ -3,9 +3,11 @@
 Parquet has no MERGE, so an upsert rewrites only the partitions a batch
 touches: the batch's rows are merged with those partitions' current rows,
 written to a staging folder, and the staged partitions then replace the old
-ones (dynamic partition overwrite). Given a deterministic merge rule, running
-the same batch twice gives the same table, so a micro-batch that is replayed
-after a failure cannot double-count.
+ones (dynamic partition overwrite). A stop may come while partitions are being
+replaced. The staging folder is complete by then, so a batch that runs again
+publishes from it and does not merge with a half-replaced table. Given a
+deterministic merge rule, a batch that is replayed after it was published gives
+the same table again.
 """
 
 from __future__ import annotations
@@ -33,14 +35,24 @@ def keep_first(rows: DataFrame, keys, order) -> DataFrame:
     return rows.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
 
 
+def _publish(spark: SparkSession, staging: str, table: str, partition_col: str) -> None:
+    """Replace the table's partitions by those in a complete staging folder."""
+    (spark.read.parquet(staging).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
+
+
 def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, partition_col: str,
                       merge, staging: str) -> None:
     """Merge `updates` into the Parquet table at `table`, partitioned by `partition_col`.
 
     `merge(current_and_updates)` must return the rows to keep for the touched
     partitions. Only the partitions present in `updates` are read and
-    rewritten; their values are the only data brought to the driver.
+    rewritten; their values are the only data brought to the driver. `staging`
+    is a folder of this batch alone, the same when the batch runs again.
     """
+    if path_exists(spark, f"{staging}/_SUCCESS"):
+        _publish(spark, staging, table, partition_col)  # the folder of an earlier run is left in place
+        return
     updates = updates.persist()
     try:
         values = [r[0] for r in updates.select(partition_col).distinct().collect()]
@@ -55,8 +67,7 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, parti
                 cond = cond | F.col(partition_col).isNull()
             merged_input = current.filter(cond).unionByName(updates.select(*current.columns))
         merge(merged_input).write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table))
+        _publish(spark, staging, table, partition_col)
         remove_own_folder(spark, staging)
     finally:
         updates.unpersist()
