@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.flights import is_completed
 from tarmac.operators import pages as pg
 from tarmac.plans import airports as ap
 from tarmac.plans import boards as bd
@@ -128,11 +129,11 @@ def late_weather_lines(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- stored pages
 
 def _web(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "web_pages", spread=True)
+    return read_table(spark, tables, "web_pages")
 
 
 def _catalog(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "catalog_pages", spread=True)
+    return read_table(spark, tables, "catalog_pages")
 
 
 def _all_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -333,7 +334,8 @@ def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_distinct_flights(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct flight codes per airport and day."""
-    return fl.approx_distinct_flights(clean_flights(spark, tables))
+    raw = flight_feed(spark, tables)
+    return fl.approx_distinct_flights(fl.typed_flights(raw.filter(is_completed("status"))))
 
 
 def approx_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
