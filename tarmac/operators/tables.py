@@ -7,9 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct keys a record map may hold before widening refuses to guess columns.
-MAX_DISCOVERED_KEYS = 1000
-
 
 def first_n(df: DataFrame, order, n: int | None) -> DataFrame:
     """The first `n` rows in `order` (a list of columns or sort expressions); all rows when n is None."""
@@ -32,19 +29,7 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
 
 
-def widen_records(df: DataFrame, map_col: str, keys=None) -> DataFrame:
-    """Turn a map column into one column per key; absent keys are null.
-
-    With `keys` None the keys are discovered with a distinct over the exploded
-    map keys; only that small key list comes back to the driver, and more
-    than MAX_DISCOVERED_KEYS distinct keys is an error rather than a silent
-    cut.
-    """
-    if keys is None:
-        found = (df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct()
-                 .limit(MAX_DISCOVERED_KEYS + 1).collect())
-        if len(found) > MAX_DISCOVERED_KEYS:
-            raise ValueError(f"more than {MAX_DISCOVERED_KEYS} distinct keys in {map_col}; pass keys")
-        keys = sorted(r.k for r in found)
+def widen_records(df: DataFrame, map_col: str, keys: list[str]) -> DataFrame:
+    """Turn a map column into one column for each of `keys`; absent keys are null."""
     others = [c for c in df.columns if c != map_col]
     return df.select(*others, *[F.col(map_col).getItem(k).alias(k) for k in keys])

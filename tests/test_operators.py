@@ -111,7 +111,7 @@ def test_table_helpers(spark):
     top = first_n_per_group(a, "g", [F.desc("v")], 2)
     assert sorted((r.g, r.v, r.rank) for r in top.collect()) == [("x", 2, 2), ("x", 3, 1), ("y", 5, 1)]
     m = spark.createDataFrame([(1, {"A": "1"}), (2, {"B": "2", "A": "3"})], "id int, m map<string,string>")
-    wide = widen_records(m, "m")
+    wide = widen_records(m, "m", ["A", "B"])
     assert wide.columns == ["id", "A", "B"]
     assert sorted(map(tuple, wide.collect())) == [(1, "1", None), (2, "3", "2")]
 
