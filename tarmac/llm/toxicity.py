@@ -45,8 +45,8 @@ def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     count = np.where(sizes > 0, np.maximum(-(-(sizes - WINDOW) // STRIDE), 0) + 1, 0)
     row = np.repeat(np.arange(len(sizes)), count)
     begin = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STRIDE + first[row]
-    at = begin[:, None] + np.arange(WINDOW)
-    return row, np.where(at < first[row + 1][:, None], at, -1)
+    at = begin.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    return row, np.where(at < first[row + 1][:, None], at, np.int32(-1))
 
 
 @dataclass
@@ -165,7 +165,7 @@ def train_toxicity(texts: list[str], toxic: list[int], steps: int = TRAINING_STE
     model, label = _new_model(rng), np.array(toxic)
     words = read_vocabulary(pa.array(texts, pa.string()), SIZES, PIECE_BUCKETS)
     row, at = windows_of(words.first)
-    ids = np.append(words.ids, -1)[at]
+    ids = np.append(words.ids, -1).astype(np.int32)[at]
     bad = np.flatnonzero(np.bincount(row, minlength=len(texts)) * label)
     clean = np.flatnonzero(label[row] == 0)
     begin = np.searchsorted(row, np.arange(len(texts) + 1))

@@ -100,11 +100,21 @@ def _powers(n: int) -> list[np.ndarray]:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, equal for equal bytes wherever they stand."""
-    power, inverse = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
-    return mixed((sums[end] - sums[start]) * inverse[start])
+    """A 64-bit hash of each span's bytes, equal for equal bytes wherever they stand. Spans come in order.
+
+    Long data is read in stretches, so that memory does not follow its length.
+    """
+    found, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        low = start[at]
+        stop = max(at + 1, int(np.searchsorted(end, low + SLICE_BYTES, side="right")))
+        begins, ends = start[at:stop] - low, end[at:stop] - low
+        power, inverse = _powers(int(ends[-1]) + 1)
+        sums = np.zeros(ends[-1] + 1, np.uint64)
+        np.cumsum((data[low:low + ends[-1]].astype(np.uint64) + np.uint64(1)) * power[:ends[-1]], out=sums[1:])
+        found[at:stop] = (sums[ends] - sums[begins]) * inverse[begins]
+        at = stop
+    return mixed(found)
 
 
 def shingle_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
