@@ -135,7 +135,7 @@ def rating_comparison(info: DataFrame, reviews: DataFrame) -> DataFrame:
     `reviews` is the output of `reviews_by_link`. A statistics rating of 5 or
     less is read as stars (times 20); a review 'N of 5' counts as 20 * N and
     other titles are ignored. The review airport is the last segment of the
-    list link.
+    list link. Ratings without an airport code belong to no row.
     """
     stats = (
         info.filter(F.col("rating").isNotNull())
@@ -150,6 +150,7 @@ def rating_comparison(info: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     return (
         stats.join(rev, "airport", "full")
+        .filter(F.col("airport").isNotNull())
         .filter(F.col("stats_rating").isNotNull() | F.col("review_rating").isNotNull())
         .select("airport", "stats_rating", "review_rating",
                 (F.col("review_rating") - F.col("stats_rating")).alias("difference"))
