@@ -44,7 +44,7 @@ def read_flight_files(spark: SparkSession, landing: str, max_files: int | None =
 
 def row_digest(cols) -> F.Column:
     """A 128-bit digest of a row's values that tells null from empty text."""
-    return F.md5(F.to_json(F.struct(*cols)))
+    return F.unhex(F.md5(F.to_json(F.struct(*cols))))
 
 
 def clean_flights_stream(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
@@ -89,7 +89,8 @@ INGEST_COLUMNS = INGEST_KEY + ["destination", "dest_city", "airline", "aircraft"
 def fetched_at(src_file) -> F.Column:
     """Fetch time of a delivered file, from the yyyymmdd_hhmm in its name."""
     stamp = F.regexp_extract(src_file, r"_(\d{8}_\d{4})\.csv$", 1)
-    return F.try_to_timestamp(stamp, F.lit("yyyyMMdd_HHmm")).cast("timestamp_ntz")
+    iso = F.regexp_replace(stamp, r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})", "$1-$2-$3 $4:$5:00")
+    return iso.try_cast("timestamp_ntz")
 
 
 def ingest_rows(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:

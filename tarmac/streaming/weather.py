@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import clocks
 from tarmac.plans import weather as wx
 from tarmac.plans.airports import joinable_offsets
-from tarmac.streaming.tables import keep_first, upsert_partitions
+from tarmac.streaming.tables import keep_first, path_exists, upsert_partitions
 
 
 def read_weather_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -33,7 +33,7 @@ def read_weather_lines(spark: SparkSession, landing: str, fmt: str = "parquet",
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Each line text once over the whole stream (state keyed by a 128-bit digest of the text)."""
-    return lines.withColumn("__line", F.md5("value")).dropDuplicates(["__line"]).drop("__line")
+    return lines.withColumn("__line", F.unhex(F.md5("value"))).dropDuplicates(["__line"]).drop("__line")
 
 
 def _replace_keys(keys):
@@ -55,9 +55,16 @@ def run_streaming_hourly_weather(spark: SparkSession, landing: str, offsets: Dat
                                  checkpoint: str, fmt: str = "parquet", max_files: int | None = None) -> None:
     """Maintain hourly means per airport and local hour in the table at `table`.
 
-    `offsets` (airport, time_diff) is read once and joined by broadcast; it is
-    bounded by the number of three-letter codes.
+    `offsets` (airport, time_diff) is stored beside the checkpoint by the first
+    run; every batch and every later run reads it from there, so a line gets
+    the same local time whenever it arrives. It is joined by broadcast, bounded
+    by the number of three-letter codes.
     """
+    stored = f"{checkpoint}/offsets"
+    if not path_exists(spark, f"{stored}/_SUCCESS"):
+        offsets.select("airport", "time_diff").write.mode("append").parquet(stored)
+    # A first run stopped while storing may have left some of the same rows.
+    offsets = spark.read.parquet(stored).groupBy("airport").agg(F.min("time_diff").alias("time_diff"))
     lines = distinct_lines(read_weather_lines(spark, landing, fmt, max_files))
     parsed = wx.parse_weather_lines(lines).join(joinable_offsets(offsets), "airport", "left").select(
         "airport", clocks.to_local_time("observed_at", "time_diff").alias("local_time"), *wx.MEASURES)
