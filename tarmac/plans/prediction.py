@@ -38,6 +38,8 @@ CATEGORIES = {
     "hour": ["hour"],
     "weekday": ["weekday"],
 }
+# Categories with a fixed number of values (24 hours, 7 weekdays): their encodings are broadcast.
+FIXED_CATEGORIES = ["hour", "weekday"]
 WEATHER = ["wind_direction", "wind_speed", "temperature", "dew_point", "pressure", "visibility"]
 
 
@@ -101,7 +103,7 @@ def encode(rows: DataFrame, encodings: dict[str, DataFrame], prior: float, smoot
                 F.first("total_n").alias("total_n"), F.first("total_late").alias("total_late"))
             keys = [out[c].eqNullSafe(enc[f"__{c}"]) for c in cols]
             n, late = F.col("total_n"), F.col("total_late")
-        joined = out.join(enc, keys, "left")
+        joined = out.join(F.broadcast(enc) if name in FIXED_CATEGORIES else enc, keys, "left")
         value = (F.coalesce(late, F.lit(0.0)) + smoothing * prior) / (F.coalesce(n, F.lit(0)) + smoothing)
         out = joined.withColumn(f"te_{name}", value).select(*out.columns, f"te_{name}")
     return out.drop("fold") if out_of_fold else out
