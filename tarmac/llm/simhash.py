@@ -137,5 +137,13 @@ def drop_near_duplicates(
     a key is in their group.
     """
     groups = near_duplicates(df, key, text, shingle_words, max_bits)
-    named = groups.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("stays")).distinct()
-    return df.join(named, df[key].eqNullSafe(named["stays"]), "left_semi").dropDuplicates([key, text])
+    named = (
+        groups.where(F.col(key).eqNullSafe(F.col("component_id")))
+        .groupBy(F.col(key).alias("stays")).agg(F.count("*").alias("rows"))
+    )
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        return df.join(keys, df[key].eqNullSafe(keys["stays"]), "left_semi")
+
+    # Only rows whose key repeats are compared by text; the others need no shuffle of texts for that.
+    return rows_of(named.where("rows = 1")).unionByName(rows_of(named.where("rows > 1")).dropDuplicates([key, text]))

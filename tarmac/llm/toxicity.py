@@ -32,6 +32,7 @@ PIECE_SIZE, WORD_SIZE, STATE = 12, 4, 8
 SAMPLE_PER_LABEL = 1500
 SAMPLE_LONGEST = 50_000
 TRAINING_STEPS = 300
+SETTLED_ERROR = 0.005
 BATCH = 2048
 
 
@@ -39,6 +40,11 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def _sums_by(where: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the columns of `values` that have the same number in `where`, as (number, row of values)."""
+    return np.stack([np.bincount(where, row, size) for row in values], axis=1).astype(np.float32)
+
+
 def windows_of(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, word positions) of all windows of rows whose words begin at `first`; -1 fills up the last window."""
     sizes = np.diff(first)
@@ -106,20 +112,20 @@ class ToxicityModel:
         appeal = share * (pull - (share * pull).sum(axis=0))
         grads["attend"] = np.einsum("tb,htb->h", appeal, states)
         onto = share * pooled[:, None] + p["attend"][:, None, None] * appeal
-        to_inputs = np.zeros_like(inputs)
+        to_inputs, places = np.zeros_like(inputs), ids.T
         for way in (0, 1):
-            recurrent, gates = np.zeros_like(p[f"state{way}"]), np.zeros((3 * STATE, len(inputs)))
-            dh = np.zeros((STATE, len(ids)), np.float32)
+            recurrent, dh = np.zeros_like(p[f"state{way}"]), np.zeros((STATE, len(ids)), np.float32)
+            added = np.empty((3 * STATE, *places.shape), np.float32)
             for _, t, h, zr, z, r, u, new in reversed([s for s in c["steps"] if s[0] == way]):
                 dh = dh + onto[way * STATE:(way + 1) * STATE, t]
                 dnew = dh * z * (1 - new * new)
                 dz = dh * (new - h) * c["filled"][t] * zr[:STATE] * (1 - zr[:STATE])
                 dr = dnew * u * r * (1 - r)
-                recurrent += h @ np.concatenate((dz, dr, dnew * r)).T
-                for unit, value in enumerate((*dz, *dr, *dnew)):
-                    gates[unit] += np.bincount(ids[:, t], value, len(inputs))
-                dh = dh * (1 - z) + p[f"state{way}"] @ np.concatenate((dz, dr, dnew * r))
-            gates = gates.T.astype(np.float32)
+                added[:2 * STATE, t], added[2 * STATE:, t] = np.concatenate((dz, dr)), dnew
+                from_state = np.concatenate((dz, dr, dnew * r))
+                recurrent += h @ from_state.T
+                dh = dh * (1 - z) + p[f"state{way}"] @ from_state
+            gates = _sums_by(places.ravel(), added.reshape(3 * STATE, -1), len(inputs))
             gates[-1] = 0
             grads |= {f"state{way}": recurrent, f"in{way}": inputs.T @ gates, f"bias{way}": gates.sum(axis=0)}
             to_inputs += gates @ p[f"in{way}"].T
@@ -160,7 +166,10 @@ def _subset(words: Vocabulary, chosen: np.ndarray) -> Vocabulary:
 
 
 def train_toxicity(texts: list[str], toxic: list[int], steps: int = TRAINING_STEPS, seed: int = 1) -> ToxicityModel:
-    """Fit the network on labelled texts with Adam, then calibrate scores on the same texts."""
+    """Fit the network on labelled texts with Adam, then calibrate scores on the same texts.
+
+    Training ends before `steps` once a pass over the toxic texts leaves a mean error below SETTLED_ERROR.
+    """
     rng = np.random.default_rng(seed)
     model, label = _new_model(rng), np.array(toxic)
     words = read_vocabulary(pa.array(texts, pa.string()), SIZES, PIECE_BUCKETS)
@@ -172,6 +181,7 @@ def train_toxicity(texts: list[str], toxic: list[int], steps: int = TRAINING_STE
     moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in model.weights.items()}
     step, batches = 0, max(1, len(bad) // 16)
     for _ in range(-(-steps // batches) if len(bad) and len(clean) else 0):
+        left = 0.0
         for some in np.array_split(rng.permutation(bad), batches):
             of_bad = np.concatenate([np.arange(begin[i], begin[i + 1]) for i in some])
             of_clean = rng.choice(clean, min(len(clean), max(len(of_bad), 500)), replace=False)
@@ -190,21 +200,22 @@ def train_toxicity(texts: list[str], toxic: list[int], steps: int = TRAINING_STE
                 weight /= weight.sum()
                 error[mine] = (_sigmoid(weight @ logits[mine]) - 1) * weight
             error[len(of_bad):] = _sigmoid(logits[len(of_bad):]) * (4 * len(some) / len(of_clean))
+            left += error[len(of_bad):].sum() / 4 - error[:len(of_bad)].sum()
             grads, to_inputs = model.backward(inputs, local, error / len(some))
             to_inputs = to_inputs[:-1]
             length = np.diff(part.bounds)
             spread = np.repeat(to_inputs[:, :PIECE_SIZE] / np.sqrt(length)[:, None], length, axis=0)
             own = ((part.hashes >> np.uint64(20)) % np.uint64(WORD_BUCKETS)).astype(np.int64)
             for name, where, value in (("pieces", part.pieces, spread), ("words", own, to_inputs[:, PIECE_SIZE:])):
-                flat = (where[:, None] * value.shape[1] + np.arange(value.shape[1])).ravel()
-                shape = model.weights[name].shape
-                grads[name] = np.bincount(flat, value.ravel(), shape[0] * shape[1]).reshape(shape).astype(np.float32)
+                grads[name] = _sums_by(where, value.T, len(model.weights[name]))
             step += 1
             for name, grad in grads.items():
                 m, v = moments[name]
                 m += 0.1 * (grad - m)
                 v += 0.01 * (grad * grad - v)
                 model.weights[name] -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-7)
+        if left < SETTLED_ERROR * len(bad):
+            break
     model.cache = {}
     _calibrate(model, np.concatenate([model.worst_windows(pa.array(texts[i:i + 200], pa.string()))
                                       for i in range(0, len(texts), 200)] or [np.zeros(0)]), label)
