@@ -1,6 +1,7 @@
 """Credentials in texts: pattern candidates, cleared of false positives by a random forest.
 
-Any long run of characters with digits in it is a candidate. Most are harmless:
+Any long run of characters with digits in it is a candidate, and so is any value
+assigned to a name such as "password", whatever its form. Most are harmless:
 addresses, numbers, file names, checksums. A random forest tells them apart by
 the candidate's length, how often its characters change kind, how much of it is
 dictionary words, the path of the file, and the words before it. It is trained
@@ -21,7 +22,24 @@ from pyspark.sql import functions as F
 from tarmac.session import run_dir
 
 # Runs of 16 or more characters that credentials are made of, with a digit among the first 64.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.@%~-])(?=[A-Za-z_+/=.@%~-]{0,64}[0-9])[A-Za-z0-9_+/=.@%~-]{16,}"
+LONG_RUN = r"(?<![A-Za-z0-9_+/=.@%~-])(?=[A-Za-z_+/=.@%~-]{0,64}[0-9])[A-Za-z0-9_+/=.@%~-]{16,}"
+# What stands in front of a value that is assigned to a credential: its name, perhaps a type, the sign, perhaps a scheme.
+NAME = (
+    r"(?i:token|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential"
+    r"|auth(?!or(?!i[sz])|entic)|bearer)[A-Za-z0-9_.-]{0,32}")
+SCHEME = r"(?i:bearer|basic|token)[ \t]{1,4}"
+ASSIGNED = (
+    NAME + r"""\\?["'`]?[\])]?[ \t]{0,32}(?::[ \t]{0,4}[A-Za-z][\w.\[\]]{0,31}[ \t]{1,4}(?==))?(?::=|={1,3}>?|:)[ \t]{0,32}"""
+    rf"(?:{SCHEME})?")
+# Nearly every place fails this short look back, which spares the long one.
+SIGN = rf"(?<=[=:>][ \t]{{0,32}}(?:{SCHEME})?\\?[\"'`]?)"
+# A quoted value reaches to the same quote on its line.
+QUOTED = rf"""(?<=[=:> \t](\\?["'`])){SIGN}(?<={ASSIGNED}\\?["'`])(?:(?!\1)(?:\\.|[^\\\n]))++(?=\1)"""
+# Any other ends at white space, at closing punctuation, and where a next name is assigned.
+UNQUOTED = (
+    rf"""(?<=[=:> \t"'`])(?![ \t]){SIGN}(?<={ASSIGNED}\\?["'`]?)(?![=>]|(?<=:):|\\?["'`]|{SCHEME}|[A-Za-z][\w.\[\]]{{0,31}}[ \t]{{1,4}}=[ \t])"""
+    r"""(?:[^\s"'`,;&)}\]\\]|["'`,;&)}\]\\](?![\s"'`,;&)}\]\\]|\z|[A-Za-z_][\w.-]{0,31}[=:]))++""")
+CANDIDATE = f"{QUOTED}|{UNQUOTED}|{LONG_RUN}"
 BEFORE_CHARACTERS = 48
 FOREST_TREES, FOREST_DEPTH = 40, 8
 LABELLED_MOST = 50_000
@@ -96,18 +114,26 @@ def with_features(candidates: DataFrame) -> DataFrame:
         "sample_path": F.coalesce(F.lower("path").rlike(SAMPLE_PATHS), F.lit(False)).cast("int"),
         "credential_before": F.lower("before").rlike(CREDENTIAL_WORDS).cast("int"),
         "digest_before": F.lower("before").rlike(DIGEST_WORDS).cast("int"),
-        "assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("int"),
+        "assigned": F.col("before").rlike(rf"""[=:]>?\s*(?:{SCHEME})?\\?["'`]?$""").cast("int"),
     })
 
 
 def plain_labels(featured: DataFrame) -> DataFrame:
     """Add `label` to the findings whose kind is plain from their form: 1 credential, 0 none, null undecided."""
-    address = F.col("value").rlike(r"^[^@]+@[^@]+\.[a-z]+$|^[0-9.+/-]+$|^(https?:)?//|^[a-z_/-]+\.[a-z]{2,4}[0-9]?$")
-    worded = (F.col("dictionary_share") > 0.5) | (F.col("distinct_share") < 0.2)
+    value, before = F.col("value"), F.col("before")
     named = (F.col("credential_before") == 1) & (F.col("assigned") == 1) & (F.col("sample_path") == 0)
+    # A sign or quote right in front marks a literal; after ": " a short word is as likely to be prose.
+    literal = before.rlike(r"""[="'`]$""") & ~value.rlike(r"\s")
+    prose = ~literal & value.rlike(r"^\p{L}{1,11}[.!?]*$") & ~F.lower(before).rlike(r"(passw(or)?d|passphrase|pwd|key)\W*$")
+    number = value.rlike(r"^[0-9.+/-]+$")
+    address = value.rlike(r"^[^@]+@[^@]+\.[a-z]+$|^(https?:)?//|^[a-z_/-]+\.[a-z]{2,4}[0-9]?$")
+    placeholder = value.rlike(r"^\$?\{.*\}$|^<.*>?$|^[A-Za-z_.]+\(|^(?i:true|false|null|none|nil|yes|no)$")
+    worded = (F.col("dictionary_share") > 0.5) | (F.col("distinct_share") * F.col("length") < 10) & (F.col("distinct_share") < 0.2)
+    digest = (F.col("digest_before") == 1) & (F.col("credential_before") == 0)
+    mixed = (F.col("changes") > 0.2) & (F.col("digit_share") > 0.1)
     return featured.withColumn(
-        "label", F.when(address | worded | (F.col("digest_before") == 1) & (F.col("credential_before") == 0), 0.0)
-        .when(named & (F.col("changes") > 0.2) & (F.col("digit_share") > 0.1), 1.0))
+        "label", F.when(address | number & ~(named & literal) | placeholder | prose | worded | digest, 0.0)
+        .when(named & ~number & (mixed | literal), 1.0))
 
 
 def train_forest(findings: DataFrame, seed: int = 1) -> RandomForestClassificationModel | None:
@@ -137,9 +163,10 @@ def scan_credentials(
 
     labelled: (value, before, path, label 0 or 1) of reviewed findings; without
     it, findings plain from their form serve. Returns the columns of
-    find_candidates with score and is_credential. If only one label occurs,
-    there is nothing to tell apart: findings that name a credential keep score
-    1, others 0. Repeated rows give repeated findings; null keys are kept.
+    find_candidates with score and is_credential. Without reviewed findings,
+    those that are plainly credentials have score 1. If only one label occurs,
+    there is nothing to learn: undecided findings that name a credential have
+    score 1, others 0. Repeated rows give repeated findings; null keys are kept.
     """
     spark = df.sparkSession
     where = f"{run_dir(spark, 'credentials')}/candidates"
@@ -148,10 +175,12 @@ def scan_credentials(
     known = with_features(labelled).withColumn("label", F.col("label").cast("double")) if labelled is not None else findings
     forest = train_forest(known)
     if forest is None:
-        scored = findings.withColumn("score", F.col("credential_before").cast("double"))
+        scored = findings.withColumn("score", F.coalesce("label", F.col("credential_before").cast("double")))
     else:
         scored = forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(findings)) \
             .withColumn("score", vector_to_array("probability")[1])
+        if labelled is None:  # rare forms are not left to a forest that has hardly seen them
+            scored = scored.withColumn("score", F.when(F.col("label") == 1, 1.0).otherwise(F.col("score")))
     return scored.select(
         key, "ordinal", "start", "value", "before", "path", "score", (F.col("score") >= 0.5).alias("is_credential"))
 
@@ -160,13 +189,21 @@ def mask_credentials(df: DataFrame, findings: DataFrame, key: str = "doc_id", te
     """The table with every credential of a text replaced by MASK; other texts and all columns stay as they are.
 
     findings: the result of scan_credentials over the same table. Only texts
-    with a candidate are joined with them.
+    with a candidate are joined with them. Values that cannot be ordinary words
+    are replaced wherever they occur in the text, others only where they were
+    found as candidates.
     """
     secrets = findings.where("is_credential").groupBy(F.col(key).alias("found_in")).agg(F.collect_set("value").alias("found"))
     suspect = F.coalesce(df[text].rlike(CANDIDATE), F.lit(False))
     joined = df.where(suspect).join(secrets, df[key].eqNullSafe(secrets["found_in"]), "left")
     # Longer values first, so that one that contains another goes as a whole.
-    ordered = F.array_sort(secrets["found"], lambda a, b: F.length(b) - F.length(a))
+    ordered = F.array_sort(
+        F.filter(secrets["found"], lambda v: (F.length(v) >= 8) & v.rlike("[0-9]") & v.rlike("[^0-9]")),
+        lambda a, b: F.length(b) - F.length(a))
+    pieces = F.zip_with(
+        F.split(df[text], CANDIDATE, -1), F.regexp_extract_all(df[text], F.lit(CANDIDATE), F.lit(0)),
+        lambda between, value: F.concat(between, F.when(
+            F.array_contains(secrets["found"], value), F.lit(MASK)).otherwise(F.coalesce(value, F.lit("")))))
     masked = F.when(secrets["found"].isNull(), df[text]).otherwise(
-        F.aggregate(ordered, df[text], lambda body, value: F.replace(body, value, F.lit(MASK))))
+        F.aggregate(ordered, F.array_join(pieces, ""), lambda body, value: F.replace(body, value, F.lit(MASK))))
     return df.where(~suspect).unionByName(joined.select(*[masked.alias(c) if c == text else df[c] for c in df.columns]))

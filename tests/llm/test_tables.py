@@ -121,6 +121,32 @@ def test_credentials_are_told_from_look_alikes(spark, odd_documents):
     assert masked[3] == texts[3].replace(secret[3], credentials.MASK) and masked[500] == texts[500]
 
 
+def test_assigned_credentials_of_any_form_are_masked(spark):
+    # All credentials here are made up for the test.
+    forms = [
+        ('password = "{}" then', "Tr0ub4dor3x"), ('pwd="{}"', "aB3$kL9!xQ2#mN7&"), ("pwd={} then", "aB3$kL9!xQ2#mN7&z"),
+        ("db_password: '{}',", "correcthorsebattery"), ('{{"api_key": "{}"}}', "qWxZvBnMkL"), ("DB_PASSWORD={}", "horsebatterystaple"),
+        ("/login?token={}&user=bob", "k3yK3y"), ('password: str = "{}"', "x9!"), ("Authorization: Basic {}", "dXNlcjpwYXNzd29yZA=="),
+        (r'\"secret\": \"{}\"', "Zq7$w"),
+    ]
+    rows = [(i, f"{prose(9, i)} {form.format(value)}") for i, (form, value) in enumerate(forms)]
+    harmless = ["author: Smith", "tokens: 512 in all", "the secret: patience", "password = get_password(user)", 'token = "${TOKEN}"']
+    rows += [(100 + i, f"{text} and more 12345678901234567{i}") for i, text in enumerate(harmless)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    findings = credentials.scan_credentials(frame)
+    masked = {r.doc_id: r.text for r in credentials.mask_credentials(frame, findings).collect()}
+    for i, (form, value) in enumerate(forms):
+        assert masked[i] == rows[i][1].replace(value, credentials.MASK)
+    assert all(masked[i] == text for i, text in rows if i >= 100)
+
+
+def test_a_word_used_as_password_stays_elsewhere(spark):
+    # The password is made up for the test.
+    frame = spark.createDataFrame([(1, 'The river is wide. password = "river" The river is deep.')], "doc_id long, text string")
+    (row,) = credentials.mask_credentials(frame, credentials.scan_credentials(frame)).collect()
+    assert row.text == f'The river is wide. password = "{credentials.MASK}" The river is deep.'
+
+
 def test_credentials_of_odd_documents(spark, odd_documents):
     findings = credentials.scan_credentials(odd_documents)
     masked = credentials.mask_credentials(odd_documents, findings)
