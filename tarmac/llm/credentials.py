@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from tarmac.session import run_dir
 
-# Runs of 16 or more characters that credentials are made of, with a digit among the first 64.
-LONG_RUN = r"(?<![A-Za-z0-9_+/=.@%~-])(?=[A-Za-z_+/=.@%~-]{0,64}[0-9])[A-Za-z0-9_+/=.@%~-]{16,}"
 # What stands in front of a value that is assigned to a credential: its name, perhaps a type, the sign, perhaps a scheme.
 NAME = (
     r"(?i:token|secret(?!ar)|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential"
@@ -39,6 +37,14 @@ QUOTED = rf"""(?<=[=:> \t](\\?["'`])){SIGN}(?<={ASSIGNED}\\?["'`])(?:(?!\1)(?:\\
 UNQUOTED = (
     rf"""(?<=[=:> \t"'`])(?![ \t]){SIGN}(?<={ASSIGNED}\\?["'`]?)(?![=>]|(?<=:):|\\?["'`]|{SCHEME}|[A-Za-z][\w.\[\]]{{0,31}}[ \t]{{1,4}}=[ \t])"""
     r"""(?:[^\s"'`,;&)}\]\\]|["'`,;&)}\]\\](?![\s"'`,;&)}\]\\]|\z|[A-Za-z_][\w.-]{0,31}[=:]))++""")
+# Runs of 16 or more characters that credentials are made of, with a digit among the first 64.
+RUN_START = r"(?<![A-Za-z0-9_+/=.@%~-])(?=[A-Za-z_+/=.@%~-]{0,64}[0-9])(?=[A-Za-z0-9_+/=.@%~-]{16})"
+# A name that a run begins with is no part of the value; without a known word it must not look like a credential itself.
+LEADING_NAME = (
+    rf"(?:[A-Za-z0-9_.-]{{1,15}}|[A-Za-z_.-]{{16,64}}|[A-Za-z0-9_.-]{{0,64}}{NAME})=(?=[A-Za-z0-9_+/.@%~-])")
+LONG_RUN = (
+    rf"(?:{RUN_START}(?!{LEADING_NAME})|(?<==)(?<={RUN_START}{LEADING_NAME}))"
+    rf"(?:[A-Za-z0-9_+/.@%~-]++|=(?![A-Za-z0-9_+/.@%~-])|=(?<!{NAME}=))++")
 CANDIDATE = f"{QUOTED}|{UNQUOTED}|{LONG_RUN}"
 BEFORE_CHARACTERS = 48
 FOREST_TREES, FOREST_DEPTH = 40, 8
@@ -89,10 +95,13 @@ def find_candidates(df: DataFrame, key: str = "doc_id", text: str = "text", path
                 (seen["at"] + F.length(x["between"]) + F.coalesce(F.length(x["values"]), F.lit(0))).alias("at"),
                 F.concat(seen["starts"], F.array(seen["at"] + F.length(x["between"]))).alias("starts")),
         )["starts"].alias("starts"))
-    rows = each.select("key", "path", F.posexplode(F.arrays_zip("values", "between", "starts")).alias("ordinal", "x"))
+    rows = each.select("key", "path", F.posexplode(F.arrays_zip(
+        "values", "between", "starts", F.concat(F.array(F.lit("")), "values").alias("last"))).alias("ordinal", "x"))
+    # A name at the end of a path belongs to the candidate before; it still counts as what precedes its value.
+    before = F.concat(F.when(F.startswith("x.between", F.lit("=")), F.col("x.last")).otherwise(""), F.col("x.between"))
     return rows.where("x.values is not null").select(
         F.col("key").alias(key), "ordinal", F.col("x.starts").alias("start"), F.col("x.values").alias("value"),
-        F.right("x.between", F.lit(BEFORE_CHARACTERS)).alias("before"), "path")
+        F.right(before, F.lit(BEFORE_CHARACTERS)).alias("before"), "path")
 
 
 def with_features(candidates: DataFrame) -> DataFrame:

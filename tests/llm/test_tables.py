@@ -140,6 +140,23 @@ def test_assigned_credentials_of_any_form_are_masked(spark):
     assert all(masked[i] == text for i, text in rows if i >= 100)
 
 
+def test_credentials_assigned_without_quotes_are_masked_without_their_name(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(8)
+    secrets = ["5f" + "".join(rng.choice("0123456789abcdef") for _ in range(18)) for _ in range(40)]
+    forms = ["API_KEY={}", "export DB1_PASSWORD={}", "https://site1.example/a?token={}", "//host1/long/path/token={}"]
+    for form in forms:
+        rows = [(i, f"{prose(5, i)} {form.format(s)} end") for i, s in enumerate(secrets)]
+        frame = spark.createDataFrame(rows, "doc_id long, text string")
+        findings = credentials.scan_credentials(frame)
+        assert {r.value for r in findings.where("is_credential").collect()} == set(secrets)
+        masked = {r.doc_id: r.text for r in credentials.mask_credentials(frame, findings).collect()}
+        assert masked == {i: text.replace(secrets[i], credentials.MASK) for i, text in rows}
+    frame = spark.createDataFrame([(1, "SESSION=5f3a9c0e7b1d4a6f8c2e 5f3a9c0e7b1d4a6f8c2e=prod")], "doc_id long, text string")
+    found = [(r.value, r.before) for r in credentials.find_candidates(frame).orderBy("ordinal").collect()]
+    assert found == [("5f3a9c0e7b1d4a6f8c2e", "SESSION="), ("5f3a9c0e7b1d4a6f8c2e=prod", " ")]
+
+
 def test_a_word_used_as_password_stays_elsewhere(spark):
     # The password is made up for the test.
     frame = spark.createDataFrame([(1, 'The river is wide. password = "river" The river is deep.')], "doc_id long, text string")
