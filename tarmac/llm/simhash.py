@@ -101,6 +101,24 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return postings.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _groups(df: DataFrame, key: str, text: str, shingle_words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(key, simhash) of every row, and (simhash, least, group) of every fingerprint.
+
+    least is the smallest key with the fingerprint, group the smallest
+    fingerprint that it is linked to. Keys take no part in the links, so rows
+    that share one, or have none, are not taken for the same document.
+    """
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'simhash')}/fingerprints"
+    with_fingerprint(df, key, text, shingle_words).write.parquet(path)
+    prints = spark.read.parquet(path)
+    distinct = prints.groupBy("simhash").agg(F.min(key).cast("long").alias("least"))
+    links = similar_fingerprints(distinct.select("simhash", F.col("simhash").alias("node")), max_bits)
+    labels = component_labels(links).withColumnRenamed("node", "simhash")
+    return prints, distinct.join(labels, "simhash", "left").select(
+        "simhash", "least", F.coalesce("component", "simhash").alias("group"))
+
+
 def near_duplicates(
     df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -110,22 +128,14 @@ def near_duplicates(
     over links of at most max_bits differing bits, itself included. Texts are
     lower-cased in A-Z and cut at ASCII white space; documents without a word
     (also null texts) have fingerprint 0 and form one group. Rows with a null
-    key take part with their text: they get a group, but never name one unless
-    no other key has their fingerprint; then component_id is null. Repeated
-    keys each keep their row. An empty table gives an empty result. Keys must
-    be whole numbers.
+    key take part with their text; component_id is null where no row of the
+    group has a key. Repeated keys each keep their row, with the group of its
+    own text. An empty table gives an empty result. Keys must be whole numbers.
     """
-    spark = df.sparkSession
-    path = f"{run_dir(spark, 'simhash')}/fingerprints"
-    with_fingerprint(df, key, text, shingle_words).write.parquet(path)
-    prints = spark.read.parquet(path)
-    distinct = prints.groupBy("simhash").agg(F.min(key).cast("long").alias("node"))
-    labels = component_labels(similar_fingerprints(distinct.where("node is not null"), max_bits))
-    groups = (
-        distinct.join(labels, "node", "left")
-        .select("simhash", F.coalesce("component", "node").alias("component_id"))
-    )
-    return prints.join(groups, "simhash").select(key, "simhash", "component_id")
+    prints, groups = _groups(df, key, text, shingle_words, max_bits)
+    named = groups.groupBy("group").agg(F.min("least").alias("component_id"))
+    return prints.join(groups.join(named, "group").select("simhash", "component_id"), "simhash").select(
+        key, "simhash", "component_id")
 
 
 def drop_near_duplicates(
@@ -133,17 +143,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest key, with all its columns.
 
-    Of repeated rows one stays. Rows without a key stay where no document with
-    a key is in their group.
+    A row without a key stays where no document with a key is in its group.
     """
-    groups = near_duplicates(df, key, text, shingle_words, max_bits)
-    named = (
-        groups.where(F.col(key).eqNullSafe(F.col("component_id")))
-        .groupBy(F.col(key).alias("stays")).agg(F.count("*").alias("rows"))
-    )
+    prints, groups = _groups(df, key, text, shingle_words, max_bits)
+    first = groups.groupBy("group").agg(F.min(F.struct(F.isnull("least"), "least", "simhash")).alias("first")).select(
+        F.col("first.least").alias("stays"), F.col("first.simhash").alias("print"))
+    times = prints.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rows"))
+    first = first.join(times, first["stays"].eqNullSafe(times["id"])).select("stays", "print", "rows")
 
     def rows_of(keys: DataFrame) -> DataFrame:
         return df.join(keys, df[key].eqNullSafe(keys["stays"]), "left_semi")
 
-    # Only rows whose key repeats are compared by text; the others need no shuffle of texts for that.
-    return rows_of(named.where("rows = 1")).unionByName(rows_of(named.where("rows > 1")).dropDuplicates([key, text]))
+    # Only rows whose key repeats are told apart by fingerprint; the others need no second look at their text.
+    own = "simhash" + "_" * max(map(len, df.columns))  # longer than any other name
+    schema = T.StructType([*df.schema.fields, T.StructField(own, T.LongType(), False)])
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [fingerprint(value.as_py(), shingle_words) for value in batch[text]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int64())], schema.names)
+
+    repeated = first.where("rows > 1")
+    marked = rows_of(repeated).mapInArrow(compute, schema)
+    chosen = marked.join(
+        repeated, marked[key].eqNullSafe(repeated["stays"]) & (marked[own] == repeated["print"]), "left_semi")
+    return rows_of(first.where("rows = 1")).unionByName(chosen.dropDuplicates([key, own]).drop(own))

@@ -49,6 +49,16 @@ def test_groups_of_odd_documents(spark, odd_documents):
     assert simhash.near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_rows_that_share_or_lack_a_key_are_told_apart(spark):
+    one, other, third = prose(300, 1), prose(300, 2), prose(300, 3)
+    rows = [(3, one), (5, one.upper()), (5, other), (None, third), (None, third.upper()), (None, other)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash.near_duplicates(frame).collect()
+    assert sorted(str(r.component_id) for r in groups) == ["3", "3", "5", "5", "None", "None"]
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.drop_near_duplicates(frame).collect()]
+    assert sorted(kept, key=str) == [(3, one), (5, other), (None, third)]
+
+
 def test_a_chain_of_links_is_one_component(spark):
     from tarmac.llm.components import component_labels
 
