@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import byte_pair, containment, credentials, language, quality, repeats, sharding, simhash, toxicity, warc
+from tarmac.llm import (
+    byte_pair, containment, credentials, language, personal, phrases, quality, repeats, search, sharding, simhash, toxicity, warc)
 from tarmac.session import run_dir
 
 SHARDS = 24
@@ -108,3 +109,25 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document repeat an earlier 20-word passage, and a digest of the others."""
     return repeats.remove_repeats(_table(spark, folder, "documents"), window=20, texts=False)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language in `documents` whose words most favour each other's company."""
+    return phrases.find_collocations(_table(spark, folder, "documents"), least=100, best=2000)
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=20)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, places and a digest of the personal data in every document; further kinds stand in `spans` only."""
+    found = personal.find_personal_data(_table(spark, folder, "documents"))
+    base = ["email", "ip", "card", "phone"]
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, base), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
