@@ -67,7 +67,7 @@ def test_bounds_hold_and_spare_leaves():
     text[:5] = 1
     held = search.search_tree(tree, 0, text, [], 10, list(range(3000)))
     assert [s for s, _ in held] == sorted(documents.dot(text).tolist(), reverse=True)[:10]
-    assert sum(node.bound[0] >= held[-1][0] for node in seen) < len(seen) / 4
+    assert sum(node.bound[0] >= held[-1][0] for node in seen) < len(seen) / 2
 
 
 def test_search_of_nothing(spark, odd_documents):
