@@ -14,6 +14,7 @@ be rare; membership never lapses, so each phrase still gets one full cycle.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,13 +29,12 @@ from tarmac.session import run_dir
 
 LONGEST = 5
 LEAST = 100
-SHARDS = 4
+SHARDS = 3
 # Characters that end a piece of text; phrases never reach across them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 23
 FEWEST_BITS, MOST_BITS = 24, 30  # of the membership table, as powers of two
 _BUCKET = 1 << 15  # bits in one value of bitmap_construct_agg
-_WORD, _ORDER = 8, ">u8"  # a word's hash within a phrase: its bytes and their order
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in PIECE_ENDS]] = True
@@ -76,8 +76,10 @@ def index_words(df: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
         index, "shard int, lang string, n long, ids array<int>, hashes array<long>, words array<string>")
 
 
-def _seed(lang: str) -> np.uint64:
-    return np.uint64(int.from_bytes(lang.encode()[-8:], "little")) ^ np.uint64(len(lang.encode()))
+def _first_hashes(lang: str, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases of one word, which differ between languages."""
+    seed = hashlib.blake2b(lang.encode(), digest_size=8).digest()
+    return mixed(words ^ np.uint64(int.from_bytes(seed, "little")))
 
 
 def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -85,102 +87,112 @@ def _longer(shorter: np.ndarray, last: np.ndarray) -> np.ndarray:
     return mixed(shorter * np.uint64(0x9E3779B97F4A7C15) + last)
 
 
-def _bit_places(lang: str, words: np.ndarray, bits: int) -> np.ndarray:
-    """The bit of each phrase in the membership table; words has one row of word hashes for each."""
-    hashes = mixed(words[:, 0] ^ _seed(lang))
-    for k in range(1, words.shape[1]):
-        hashes = _longer(hashes, words[:, k])
-    return hashes >> np.uint64(64 - bits)
+def _keys(hashes: np.ndarray, longest: bool) -> np.ndarray:
+    """Phrase hashes as whole numbers for Spark. The last bit marks phrases that no longer one grows from."""
+    return (hashes & ~np.uint64(1) | np.uint64(longest)).view(np.int64)
 
 
-def _as_binary(words: np.ndarray) -> pa.Array:
-    """Each row of word hashes as one binary value."""
-    n, width = words.shape[0], words.shape[1] * _WORD
-    offsets = np.arange(n + 1, dtype=np.int32) * width
-    return pa.Array.from_buffers(
-        pa.binary(), n, [None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(words.astype(_ORDER).tobytes())])
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the table has the bit of each hash, which its first bits number."""
+    at = hashes >> np.uint64(65 - int(table.size * 8).bit_length())
+    return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _membership(keys: DataFrame, bits: int) -> np.ndarray:
+    """The phrases of a table (key) as a table of bits. Its size depends on `bits` alone."""
+    at = F.shiftrightunsigned("key", 64 - bits)
+    buckets = keys.select(at.alias("at")).groupBy(F.floor(F.col("at") / _BUCKET).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.col("at") % _BUCKET).alias("bits"))
+    table = np.zeros(((1 << bits) // _BUCKET, _BUCKET // 8), np.uint8)
+    for bucket, found in buckets.toLocalIterator():
+        table[bucket] = np.frombuffer(found, np.uint8)
+    return table.ravel()
 
 
 def _count_shard(indexed: DataFrame, active: np.ndarray, done: np.ndarray, singles: bool, longest: int) -> DataFrame:
-    """Occurrences in one shard of every phrase that is being counted: (lang, phrase, a), one row for each slice.
+    """Occurrences in one shard of every phrase that is being counted: (key, a).
 
     `active` marks phrases at the threshold; a phrase whose parts are both in
     it is counted, unless both were already in `done` a full cycle ago.
     """
-    context = indexed.sparkSession.sparkContext
-    shared = context.broadcast((active, done))  # of fixed size
-    bits = int(active.size * 8).bit_length() - 1
-
-    def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - bits)
-        return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    shared = indexed.sparkSession.sparkContext.broadcast((active, done))  # of bounded size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-
-        def rows(lang: str, words: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array([lang]).take(pa.array(np.zeros(len(n), np.int32))), _as_binary(words), pa.array(n.astype(np.int64))],
-                ["lang", "phrase", "a"])
-
+        rows = lambda keys, n: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "a"])
         for batch in batches:
             for lang, ids, hashes in zip(batch["lang"].to_pylist(), batch["ids"], batch["hashes"]):
                 ids, hashes = ids.values.to_numpy(), hashes.values.to_numpy().view(np.uint64)
                 if not len(ids):
                     continue
+                single = _first_hashes(lang, hashes)
                 if singles:
-                    yield rows(lang, hashes[:, None], np.bincount(ids[ids >= 0], minlength=len(hashes)))
+                    yield rows(_keys(single, False), np.bincount(ids[ids >= 0], minlength=len(hashes)))
                 words = np.append(hashes, np.uint64(0))[ids]
-                shorter = mixed(words ^ _seed(lang))
                 # Where phrases at the threshold begin, their hashes, and whether they were there a cycle ago.
-                start = np.flatnonzero((ids >= 0) & marked(now, shorter))
-                shorter = shorter[start]
-                old = marked(before, shorter)
+                start = np.flatnonzero(np.append(_marked(now, single), False)[ids])
+                shorter = single[ids[start]]
+                old = _marked(before, shorter)
                 for size in range(2, longest + 1):
                     pair = np.flatnonzero(np.diff(start) == 1)  # two that overlap make a longer one
                     start, old = start[pair], old[pair] & old[pair + 1]
                     shorter = _longer(shorter[pair], words[start + size - 1])
-                    wanted = np.flatnonzero(~old)
-                    _, first, n = np.unique(shorter[wanted], return_index=True, return_counts=True)
+                    found, n = np.unique(shorter[~old], return_counts=True)
                     if len(n):
-                        at = start[wanted[first]]
-                        yield rows(lang, words[at[:, None] + np.arange(size)], n)
-                    often = np.flatnonzero(marked(now, shorter))
+                        yield rows(_keys(found, size == longest), n)
+                    often = np.flatnonzero(_marked(now, shorter))
                     start, shorter, old = start[often], shorter[often], old[often]
-                    old &= marked(before, shorter)
+                    old &= _marked(before, shorter)
+
+    return indexed.select("lang", "ids", "hashes").mapInArrow(count, "key long, a long")
 
-    return indexed.select("lang", "ids", "hashes").mapInArrow(count, "lang string, phrase binary, a long")
 
+def _spell(indexed: DataFrame, often: np.ndarray, longest: int) -> DataFrame:
+    """Phrases that `often` marks, with their words and the keys of the parts they can be cut into.
 
-def _membership(often: DataFrame, bits: int) -> np.ndarray:
-    """The phrases of a table (lang, phrase) as a table of bits. Its size depends on `bits` alone."""
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns (key, lang, phrase, lefts, rights): the parts before and after the first, second ... word.
+    """
+    shared = indexed.sparkSession.sparkContext.broadcast(often)  # of bounded size
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang, size = batch["lang"], pc.binary_length(batch["phrase"])
-            for name in pc.unique(lang).to_pylist():
-                for width in pc.unique(size).to_pylist():
-                    chosen = batch["phrase"].filter(pc.and_(pc.equal(lang, name), pc.equal(size, width))).to_pylist()
-                    if chosen:
-                        words = np.frombuffer(b"".join(chosen), _ORDER).astype(np.uint64).reshape(len(chosen), -1)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(_bit_places(name, words, bits).astype(np.int64))], ["at"])
-
-    buckets = often.select("lang", "phrase").mapInArrow(places, "at long").groupBy(
-        F.floor(F.col("at") / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(F.col("at") % _BUCKET).alias("bits"))
-    table = np.zeros(((1 << bits) // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, found in buckets.toLocalIterator():
-        table[bucket] = np.frombuffer(found, np.uint8)
-    return table.ravel()
+            for lang, ids, hashes, texts in zip(*(batch[c] for c in ("lang", "ids", "hashes", "words"))):
+                lang, ids, texts = lang.as_py(), ids.values.to_numpy(), texts.as_py()
+                words = np.append(hashes.values.to_numpy().view(np.uint64), np.uint64(0))[ids]
+                # chains[k]: hashes of the phrases of k + 1 words, by their first word
+                chains, whole = [_first_hashes(lang, words)], ids >= 0
+                for size in range(2, longest + 1):
+                    n = len(ids) - size + 1
+                    if n < 1:
+                        break
+                    chains.append(_longer(chains[-1][:n], words[size - 1:]))
+                    whole = whole[:n] & (ids[size - 1:] >= 0)
+                    at = np.flatnonzero(whole & _marked(shared.value, chains[-1]))
+                    found, first = np.unique(chains[-1][at], return_index=True)
+                    at = at[first]
+                    parts = range(1, size)
+                    lefts = np.stack([_keys(chains[k - 1][at], False) for k in parts], axis=1)
+                    rights = np.stack([_keys(chains[size - k - 1][at + k], False) for k in parts], axis=1)
+                    phrases = [" ".join([texts[i] for i in row]) for row in ids[at[:, None] + np.arange(size)].tolist()]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(_keys(found, size == longest)), pa.array([lang] * len(at), pa.string()), pa.array(phrases, pa.string()),
+                        pa.array(list(lefts), pa.list_(pa.int64())), pa.array(list(rights), pa.list_(pa.int64())),
+                    ], ["key", "lang", "phrase", "lefts", "rights"])
+
+    found = indexed.select("lang", "ids", "hashes", "words").mapInArrow(
+        spell, "key long, lang string, phrase string, lefts array<long>, rights array<long>")
+    return found.groupBy("key").agg(*[F.first(c).alias(c) for c in found.columns[1:]])
 
 
 def count_phrases(
     df: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST, least: int = LEAST, shards: int = SHARDS
-) -> tuple[DataFrame, DataFrame]:
-    """All phrases of up to `longest` words with `least` or more occurrences, and the words of the corpus.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All phrases of up to `longest` words with `least` or more occurrences.
 
-    Returns two tables: (lang, phrase, a), where a phrase is the joined 8-byte
-    hashes of its words, and (lang, n, hashes, words), whose n add up to the
-    number of words of a language.
+    Returns three tables: (key, a) with the occurrences of each phrase; (key,
+    lang, phrase, lefts, rights) with the words of those of two or more, and
+    the keys of the parts before and after each of their cuts; and (lang, n)
+    with the number of words. A key is a 64-bit hash of language and words.
     """
     spark, base = df.sparkSession, run_dir(df.sparkSession, "phrases")
     index_words(df, text, lang, shards).write.partitionBy("shard").parquet(f"{base}/words")
@@ -188,21 +200,25 @@ def count_phrases(
         "lang string, n long, ids array<int>, hashes array<long>, words array<string>, shard int").parquet(f"{base}/words")
     total = indexed.agg(F.sum("n")).head()[0] or 0
     bits = min(max((total // 4).bit_length(), FEWEST_BITS), MOST_BITS)
-    tables, step = [np.zeros((1 << bits) // 8, np.uint8)], 0
-    while True:
+    tables, step, last = [np.zeros((1 << bits) // 8, np.uint8)], 0, False
+    while not last:
         done = tables[0] if len(tables) > shards else np.zeros_like(tables[0])
         _count_shard(indexed.where(F.col("shard") == step % shards), tables[-1], done, step < shards, longest) \
-            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).write.parquet(f"{base}/counts/step={step}")
+            .groupBy("key").agg(F.sum("a").alias("a")).write.parquet(f"{base}/counts/step={step}")
+        # All occurrences of a phrase so far are in the last cycle of scans.
+        counts = spark.read.schema("key long, a long, step int").parquet(f"{base}/counts").where(F.col("step") > step - shards)
+        counts.groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= least) \
+            .write.parquet(f"{base}/often/step={step}")
+        often = spark.read.schema("key long, a long, step int").parquet(f"{base}/often")
+        grown = often.where((F.col("step") == step) & (F.col("key") % 2 == 0))
+        tables = tables[-shards:] + [tables[-1] | _membership(grown, bits)]
         step += 1
-        # A phrase that is being counted has all its occurrences so far in the last cycle.
-        counts = spark.read.schema("lang string, phrase binary, a long, step int").parquet(f"{base}/counts")
-        often = counts.where((F.col("step") >= step - shards) & (F.octet_length("phrase") < longest * _WORD)) \
-            .groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
-        tables = tables[-shards:] + [tables[-1] | _membership(often, bits)]
-        if step >= shards and (tables[0] == tables[-1]).all():  # nothing joined during a whole cycle
-            break
-    counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least).write.parquet(f"{base}/often")
-    return spark.read.parquet(f"{base}/often"), indexed.select("lang", "n", "hashes", "words")
+        last = step >= shards and bool((tables[0] == tables[-1]).all())  # nothing joined during a whole cycle
+    # One of these sums covers a phrase's whole cycle, and none can be higher.
+    full = often.groupBy("key").agg(F.max("a").alias("a"))
+    full.write.parquet(f"{base}/full")
+    full = spark.read.parquet(f"{base}/full")
+    return full, _spell(indexed, _membership(full, bits), longest), indexed.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(
@@ -221,42 +237,21 @@ def find_collocations(
     rows count as often as they occur. Without frequent phrases the result is
     empty. Ties rank by occurrences, then by the bytes of the phrase.
     """
-    often, corpus = count_phrases(df, text, lang, longest, least, shards)
-    phrases = often.where(F.octet_length("phrase") > _WORD)
-    width = F.octet_length("phrase")
-    inner = phrases.where(width > 2 * _WORD).select(
-        "lang", "a", F.explode(F.array(F.substring("phrase", F.lit(1), width - _WORD),
-                                       F.substring("phrase", F.lit(_WORD + 1), width - _WORD))).alias("phrase"))
-    # A part is as frequent as the whole only if it occurs nowhere else.
-    free = phrases.join(inner, ["lang", "phrase", "a"], "left_anti")
-    cuts = free.select("*", F.explode(F.sequence(F.lit(1), (width / _WORD).cast("int") - 1)).alias("k"))
-    part = lambda name, start, size: (
-        often.select("lang", F.col("phrase").alias(f"{name}_part"), F.col("a").alias(name)), F.substring("phrase", start, size))
-    for name, (parts, value) in {
-        "l": part("l", F.lit(1), F.col("k") * _WORD), "r": part("r", F.col("k") * _WORD + 1, width)}.items():
-        cuts = cuts.withColumn(f"{name}_part", value).join(parts, ["lang", f"{name}_part"]).drop(f"{name}_part")
-    words = corpus.groupBy("lang").agg(F.sum("n").alias("n"))
-    wide = lambda name: F.col(name).cast("decimal(18,0)")
-    scored = cuts.join(words, "lang").withColumn("top", wide("a") * wide("n") * F.lit(1000).cast("decimal(4,0)")) \
+    often, spelled, sizes = count_phrases(df, text, lang, longest, least, shards)
+    phrases = spelled.join(often, "key")
+    path = run_dir(df.sparkSession, "phrases") + "/spelled"
+    phrases.write.parquet(path)
+    phrases = df.sparkSession.read.parquet(path)
+    # What all but the last and all but the first word make up is as frequent as the whole only if it occurs nowhere else.
+    inner = phrases.select("a", F.explode(F.array(F.element_at("lefts", -1), F.element_at("rights", 1))).alias("key"))
+    cuts = phrases.join(inner, ["key", "a"], "left_anti") \
+        .select("lang", "phrase", "a", F.posexplode(F.arrays_zip("lefts", "rights")).alias("k", "cut")) \
+        .join(often.select(F.col("key").alias("left"), F.col("a").alias("l")), F.col("cut.lefts") == F.col("left")) \
+        .join(often.select(F.col("key").alias("right"), F.col("a").alias("r")), F.col("cut.rights") == F.col("right"))
+    wide = lambda name: F.col(name).cast("decimal(18,0)")  # products may pass 64 bits
+    scored = cuts.join(sizes, "lang").withColumn("top", wide("a") * wide("n") * F.lit(1000).cast("decimal(4,0)")) \
         .withColumn("bottom", wide("l") * wide("r")).withColumn("score", F.expr("top div bottom"))
-    weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")) \
-        .select("lang", "phrase", "a", "n", "cut.score", "cut.l", "cut.r")
-
-    # The words themselves are looked up for those phrases only that can be among the best.
-    order = [F.desc("score"), F.desc("a")]
-    ranked = weakest.withColumn("rank", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= best)
-    spark, path = df.sparkSession, run_dir(df.sparkSession, "phrases") + "/best"
-    ranked.write.parquet(path)
-    ranked = spark.read.parquet(path)
-    spelled = ranked.select("lang", "phrase", F.posexplode(F.transform(
-        F.sequence(F.lit(0), (width / _WORD).cast("int") - 1),
-        lambda i: F.conv(F.hex(F.substring("phrase", i * _WORD + 1, F.lit(_WORD))), 16, -10).cast("long"))).alias("i", "hash"))
-    names = corpus.select("lang", F.explode(F.arrays_zip("hashes", "words")).alias("w")).select(
-        "lang", F.col("w.hashes").alias("hash"), F.col("w.words").alias("word"))
-    needed = spelled.select("lang", "hash").distinct()
-    known = names.join(needed, ["lang", "hash"], "left_semi").groupBy("lang", "hash").agg(F.min("word").alias("word"))
-    texts = spelled.join(known, ["lang", "hash"]).groupBy("lang", "phrase").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "word"))), lambda s: s["word"]), " ").alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order, F.asc("text")))
-    return ranked.drop("rank").join(texts, ["lang", "phrase"]).withColumn("rank", place.cast("long")) \
-        .where(F.col("rank") <= best).select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
+    weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), F.asc("phrase")))
+    return weakest.withColumn("rank", place).where(F.col("rank") <= best).select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
