@@ -54,3 +54,10 @@ def is_completed(c, statuses=COMPLETED_STATUSES) -> Column:
     for s in statuses:
         cond = cond | c.contains(s)
     return F.coalesce(cond, F.lit(False))
+
+
+def fetched_at(src_file) -> Column:
+    """Fetch time of a delivered file, from the yyyymmdd_hhmm in its name."""
+    stamp = F.regexp_extract(src_file, r"_(\d{8}_\d{4})\.csv$", 1)
+    iso = F.regexp_replace(stamp, r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})", "$1-$2-$3 $4:$5:00")
+    return iso.try_cast("timestamp_ntz")

@@ -206,6 +206,21 @@ def hourly_departure_counts(flights: DataFrame) -> DataFrame:
     )
 
 
+ROTATION_ORDER = ["actual_time", "airport", "flight_code", "type"]
+
+
+def rotation_legs(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
+    """Distinct completed flights of known registration and actual time, with the smallest delay behind each."""
+    typed = typed_flights(raw.filter(ff.is_completed("status")), year)
+    delay = F.timestamp_diff("MINUTE", F.col("expected_time"), F.col("actual_time"))
+    return (
+        typed.groupBy("registration", *ROTATION_ORDER)
+        .agg(F.min(delay).alias("delay"),
+             F.max(F.col("registration").isNotNull() & F.col("actual_time").isNotNull()).alias("__keep"))
+        .filter(F.col("__keep")).drop("__keep")
+    )
+
+
 def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
     """Each registration's completed flights in time order, with the previous flight and the gap.
 
@@ -213,12 +228,8 @@ def aircraft_rotations(raw: DataFrame, year=DEFAULT_YEAR) -> DataFrame:
     `operators.sequences`), so a registration with a very large share of the
     rows is spread over many tasks instead of one.
     """
-    leg_cols = ["registration", "actual_time", "airport", "flight_code", "type"]
-    legs = distinct_where(
-        typed_flights(raw.filter(ff.is_completed("status")), year).select(*leg_cols), leg_cols,
-        F.col("registration").isNotNull() & F.col("actual_time").isNotNull())
-    order = ["actual_time", "airport", "flight_code", "type"]
-    lagged = lag_within_key(legs, "registration", order, ["airport", "type", "actual_time"])
+    legs = rotation_legs(raw, year).drop("delay")
+    lagged = lag_within_key(legs, "registration", ROTATION_ORDER, ["airport", "type", "actual_time"])
     return lagged.select(
         "registration", "actual_time", "airport", "flight_code", "type",
         "prev_airport", "prev_type", F.col("prev_actual_time"),

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.flights import is_completed
 from tarmac.operators import pages as pg
+from tarmac.plans import aircraft as ac
 from tarmac.plans import airports as ap
 from tarmac.plans import boards as bd
 from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
+from tarmac.plans import history as hist
 from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
 from tarmac.plans import prediction as pr
@@ -77,6 +79,27 @@ def flights_per_country(spark: SparkSession, tables: str) -> DataFrame:
     return fl.flights_per_country(clean_flights(spark, tables), read_table(spark, tables, "airport_lists"))
 
 
+def flight_status_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each flight's successive schedules and statuses, with the period in which each held."""
+    return hist.flight_status_history(flight_feed(spark, tables))
+
+
+def delay_history_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Flights with how often their airport, airline and route ran late in the seven days before."""
+    return hist.delay_history_features(
+        fl.flight_delays(fl.clean_flights(flight_feed(spark, tables), timed_only=True)))
+
+
+def late_aircraft_effect(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether aircraft that arrive late also leave late, per airport."""
+    return ac.late_aircraft_effect(flight_feed(spark, tables))
+
+
+def fleet_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Which aircraft of the catalogue fly, and which flying ones it lacks."""
+    return ac.fleet_activity(fleet_rows(spark, tables), flight_feed(spark, tables))
+
+
 # ---------------------------------------------------------------- airports
 
 def clean_airport_info(spark: SparkSession, tables: str) -> DataFrame:

@@ -86,13 +86,6 @@ INGEST_COLUMNS = INGEST_KEY + ["destination", "dest_city", "airline", "aircraft"
                                "rounded_hour", "src_file"]
 
 
-def fetched_at(src_file) -> F.Column:
-    """Fetch time of a delivered file, from the yyyymmdd_hhmm in its name."""
-    stamp = F.regexp_extract(src_file, r"_(\d{8}_\d{4})\.csv$", 1)
-    iso = F.regexp_replace(stamp, r"(\d{4})(\d{2})(\d{2})_(\d{2})(\d{2})", "$1-$2-$3 $4:$5:00")
-    return iso.try_cast("timestamp_ntz")
-
-
 def ingest_rows(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
     """Cleaned rows with a complete key, the fetch time of their file and the expected day."""
     typed = fl.typed_flights(raw.filter(ff.is_completed("status")), year)
@@ -100,7 +93,7 @@ def ingest_rows(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
         typed.filter(F.col("airport").isNotNull() & F.col("flight_code").isNotNull()
                      & F.col("type").isNotNull() & F.col("expected_time").isNotNull())
         .select(*INGEST_COLUMNS)
-        .withColumn("fetched_at", fetched_at("src_file"))
+        .withColumn("fetched_at", ff.fetched_at("src_file"))
         .withColumn("day", F.to_date("expected_time"))
     )
 
