@@ -15,6 +15,7 @@ from tarmac.plans import airports as ap
 from tarmac.plans import boards as bd
 from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
+from tarmac.plans import flight_weather as fw
 from tarmac.plans import flights as fl
 from tarmac.plans import prediction as pr
 from tarmac.plans import weather as wx
@@ -60,6 +61,28 @@ def hourly_weather_job(spark: SparkSession, weather_lines: str, stats_files: str
     return spark.read.parquet(out)
 
 
+def flight_weather_job(spark: SparkSession, flight_files: str, hourly_weather: str, table: str, days=None,
+                       year: int = fl.DEFAULT_YEAR) -> DataFrame:
+    """Flight CSV files and the hourly weather table to the stored flights with weather.
+
+    With `days`, only these scheduled days of the table are replaced.
+    """
+    flights = fl.clean_flights(files.scan_csv(spark, flight_files, files.FLIGHT_FEED_SCHEMA), year)
+    fw.store_flight_weather(fl.flights_with_weather(flights, spark.read.parquet(hourly_weather)), table, days)
+    return fw.read_flight_weather(spark, table)
+
+
+def weather_bands_job(spark: SparkSession, flight_weather: str, out: str) -> DataFrame:
+    """The stored flights with weather to delays by wind-speed and visibility band."""
+    sinks.sink_parquet(fl.delay_by_weather(fw.read_flight_weather(spark, flight_weather)), out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
+def weather_delay_model_job(spark: SparkSession, flight_weather: str, model_path: str, out: str) -> DataFrame:
+    """The stored flights with weather to a saved delay model and the scored later flights."""
+    return delay_prediction_job(fw.read_flight_weather(spark, flight_weather), model_path, out, with_weather=True)
+
+
 def read_board_files(spark: SparkSession, board_files: str) -> DataFrame:
     """Board CSV files with their file name and line number, by the declared eight-column schema."""
     ddl = ", ".join(f"{f.name} string" for f in files.BOARD_SCHEMA.fields)

@@ -1,17 +1,19 @@
 """Departure boards from stored pages: dated rows, the raw flight layout and CSV messages.
 
 A board page lists rows under day headers ('Friday, May 17'); the date of a
-row is the nearest header strictly before it on the same page. That fill is
-a window partitioned by page, so its partitions are bounded by page size and
-never by airport or country.
+row is the nearest header strictly before it on the same page. The page scan
+carries it along, so dating the rows costs no shuffle and works on streams.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import pad_cells
+from tarmac.operators import html
 from tarmac.operators import pages as pg
 from tarmac.plans.places import airport_countries
 from tarmac.session import run_dir
@@ -25,10 +27,24 @@ CELLS = [f"c{i}" for i in range(1, BOARD_WIDTH + 1)]
 CHUNK_ROWS = 1000
 
 
-def is_day_header(c) -> Column:
-    """True when the first whitespace-separated token is a full weekday followed by a comma."""
-    token = F.regexp_extract(c, r"(?U)(\S+)", 1)
-    return token.isin([d + "," for d in WEEKDAYS])
+# The first run of characters that are not Unicode white space.
+_TOKEN = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+
+
+def is_day_header(text: str) -> bool:
+    """Whether the first white-space-separated token is a full weekday followed by a comma."""
+    token = _TOKEN.search(text)
+    return token is not None and token[0] in [d + "," for d in WEEKDAYS]
+
+
+def _dated_rows(root, url, table_class):
+    """Board rows with the day header above them, so that no page has to be sorted again after its scan."""
+    header = None
+    for row_idx, cells in html.extract_board_rows(root, url, table_class):
+        is_header = is_day_header(cells[0])
+        yield row_idx, cells, is_header, header
+        if is_header:
+            header = cells[0]
 
 
 def departure_pages(pages: DataFrame) -> DataFrame:
@@ -42,14 +58,12 @@ def dated_board_rows(pages: DataFrame, year=2024) -> DataFrame:
 
     Columns: airport, page_id, row_idx, c1..c7, is_header, date.
     """
-    rows = pg.board_rows(departure_pages(pages), keep=["airport"])
+    rows = pg.scan_pages(departure_pages(pages), _dated_rows, "row_idx int, cells array<string>, is_header boolean, header string",
+                         pg.BOARD_TABLE_CLASS, keep=["airport"])
     padded = pad_cells("cells", BOARD_WIDTH)
-    cells = rows.select("airport", "page_id", "row_idx", *[F.get(padded, i).alias(c) for i, c in enumerate(CELLS)])
-    header = is_day_header(F.col("c1"))
-    w = Window.partitionBy("page_id").orderBy("row_idx").rowsBetween(Window.unboundedPreceding, -1)
-    last_header = F.last(F.when(header, F.col("c1")), ignorenulls=True).over(w)
-    return cells.select("*", header.alias("is_header"),
-                        F.concat(last_header, F.lit(" "), F.lit(year).cast("string")).alias("date"))
+    return rows.select(
+        "airport", "page_id", "row_idx", *[F.get(padded, i).alias(c) for i, c in enumerate(CELLS)], "is_header",
+        F.concat("header", F.lit(" "), F.lit(year).cast("string")).alias("date"))
 
 
 def departure_boards(pages: DataFrame, airport_lists: DataFrame, year=2024) -> DataFrame:

@@ -120,6 +120,49 @@ def _weather_features(rows: DataFrame, means: dict[str, float]) -> tuple[DataFra
     return rows, cols + ["wx_missing", "wx_windy", "wx_low_vis"]
 
 
+def _fit_pipeline(train_x: DataFrame, features: list[str]) -> PipelineModel:
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+    ])
+    # The encoded training rows feed several passes (scaling, every optimiser
+    # iteration); keeping them saves recomputing the joins each time.
+    train_x = train_x.withColumn("label", F.col("delayed").cast("double")).select(*features, "label").persist()
+    try:
+        return pipeline.fit(train_x)
+    finally:
+        train_x.unpersist()
+
+
+def save_model(flights: DataFrame, path: str, cutoff: str = CUTOFF) -> None:
+    """Fit a model on completed flights before `cutoff` and save all that scoring needs in the folder `path`.
+
+    The folder holds the training rows, the count table of each encoding, the
+    overall late share and the fitted pipeline.
+    """
+    spark = flights.sparkSession
+    split(labelled(flights), cutoff)[0].write.mode("overwrite").parquet(f"{path}/rows")
+    train = spark.read.parquet(f"{path}/rows")
+    encodings, prior = fit_encodings(train)
+    for name, counts in encodings.items():
+        counts.write.mode("overwrite").parquet(f"{path}/encodings/{name}")
+    spark.range(1).select(F.lit(float(prior)).alias("prior")).write.mode("overwrite").parquet(f"{path}/prior")
+    stored = {name: spark.read.parquet(f"{path}/encodings/{name}") for name in CATEGORIES}
+    model = _fit_pipeline(encode(train, stored, prior, out_of_fold=True), [f"te_{name}" for name in CATEGORIES])
+    model.write().overwrite().save(f"{path}/pipeline")
+
+
+def apply_model(flights: DataFrame, path: str) -> DataFrame:
+    """Add each flight's `probability` of being late, by the model saved in `path`. No outcome is needed."""
+    spark = flights.sparkSession
+    encodings = {name: spark.read.parquet(f"{path}/encodings/{name}") for name in CATEGORIES}
+    scheduled = flights.withColumn("hour", F.hour("expected_time")).withColumn("weekday", F.dayofweek("expected_time"))
+    encoded = encode(scheduled, encodings, spark.read.parquet(f"{path}/prior").first()[0])
+    scored = load_model(f"{path}/pipeline").transform(encoded)
+    return scored.select(*flights.columns, F.get(vector_to_array("probability"), 1).alias("probability"))
+
+
 def train_and_score(flights: DataFrame, with_weather: bool = False, cutoff: str = CUTOFF,
                     model_path: str | None = None) -> DataFrame:
     """Fit on rows before `cutoff`, score rows from it on; save the model when a path is given.
@@ -143,18 +186,7 @@ def train_and_score(flights: DataFrame, with_weather: bool = False, cutoff: str
         train_x, extra = _weather_features(train_x, means)
         test_x, _ = _weather_features(test_x, means)
         features = features + extra
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),
-        StandardScaler(inputCol="raw_features", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
-    ])
-    # The encoded training rows feed several passes (scaling, every optimiser
-    # iteration); keeping them saves recomputing the joins each time.
-    train_x = train_x.withColumn("label", F.col("delayed").cast("double")).select(*features, "label").persist()
-    try:
-        model = pipeline.fit(train_x)
-    finally:
-        train_x.unpersist()
+    model = _fit_pipeline(train_x, features)
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(test_x)

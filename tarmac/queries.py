@@ -17,7 +17,9 @@ from tarmac.plans import airports as ap
 from tarmac.plans import boards as bd
 from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
+from tarmac.plans import flight_weather as fw
 from tarmac.plans import history as hist
+from tarmac.plans import upcoming as up
 from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
 from tarmac.plans import prediction as pr
@@ -339,6 +341,13 @@ def flights_with_weather(spark: SparkSession, tables: str) -> DataFrame:
     return fl.flights_with_weather(clean_flights(spark, tables), hourly_weather(spark, tables))
 
 
+def flight_weather_hourly_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Completed flights with hourly weather, read back from a table stored by day."""
+    table = run_dir(spark, "flight_weather_hourly") + "/table"
+    fw.store_flight_weather(flights_with_weather(spark, tables), table)
+    return fw.read_flight_weather(spark, table)
+
+
 def delay_by_weather(spark: SparkSession, tables: str) -> DataFrame:
     """Delay by wind-speed and visibility band."""
     timed = fl.clean_flights(flight_feed(spark, tables), timed_only=True)
@@ -410,3 +419,9 @@ def delay_prediction_with_weather(spark: SparkSession, tables: str) -> DataFrame
 def weekly_route_delays(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly departure delay per route, for routes with at least five flights that week."""
     return fl.weekly_route_delays(flight_delays(spark, tables))
+
+
+def upcoming_flight_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay risk of flights that have not left or arrived, ranked within their route and day."""
+    risk = up.upcoming_flight_risk(flight_feed(spark, tables), run_dir(spark, "upcoming_flight_risk") + "/model")
+    return risk.select("airport", "flight_code", "type", "expected_time", "destination", "probability", "rank")

@@ -1,10 +1,13 @@
-"""Departure pages as a stream: one CSV board message per page.
+"""Departure pages as a stream: one CSV board message per page, or completed flights added to a table.
 
 Pages are parsed as they arrive. Each page becomes one message on its own,
 so a micro-batch needs no state beyond the set of page ids already published,
 and each batch's messages are written to a folder named after the batch:
 a batch replayed after a failure rewrites the same folder instead of
 publishing twice.
+
+The flights need no micro-batch function: parsing, cleaning and the removal of
+repeats are one streaming plan whose sink commits each batch once.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.plans import departures as dep
+from tarmac.plans.flights import DEFAULT_YEAR
+from tarmac.streaming.flights import clean_flights_stream
 
 PAGE_SCHEMA = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
 
@@ -52,3 +57,20 @@ def run_streaming_board_messages(spark: SparkSession, landing: str, topic: str,
 def read_board_messages(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.schema("key string, page_id bigint, value string").json(topic).select(
         "key", "page_id", "value")
+
+
+def run_streaming_board_flights(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                                max_files: int | None = None, year=DEFAULT_YEAR) -> None:
+    """Append the completed flights on newly stored departure pages to the Parquet table `table`.
+
+    Each distinct flight row is added once, however many pages show it: its
+    digest stays in the query's state, which the checkpoint keeps over stops. A
+    flight shown with two actual times keeps both rows. Null, empty and
+    boardless pages add nothing. Runs until the pages present now are taken.
+    """
+    flights = clean_flights_stream(dep.boards_as_flight_feed(read_pages(spark, landing, max_files), year), year)
+    query = (
+        flights.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
