@@ -87,7 +87,7 @@ def read_board_files(spark: SparkSession, board_files: str) -> DataFrame:
     """Board CSV files with their file name and line number, by the declared eight-column schema."""
     ddl = ", ".join(f"{f.name} string" for f in files.BOARD_SCHEMA.fields)
     lines = files.scan_numbered_lines(spark, board_files)
-    return lines.select(F.from_csv("value", ddl).alias("r"), F.col("file_name").alias("board_file"),
+    return lines.select(F.from_csv("value", ddl, {"escape": '"'}).alias("r"), F.col("file_name").alias("board_file"),
                         F.col("line_no").cast("int").alias("line_no")).select("r.*", "board_file", "line_no")
 
 
@@ -175,11 +175,16 @@ def airport_reviews_job(airport_lists: DataFrame, pages: DataFrame, out: str) ->
 
 def publish_weather_job(pages: DataFrame, target: str, topic: str | None = None, tables: bool = False) -> None:
     """Publish weather records as keyed JSON messages, or as text tables per page (`tables=True`)."""
-    records = wp.weather_records(pages)
-    frame = wp.observation_tables(records) if tables else wp.observation_messages(records)
+    frame = wp.observation_tables(pages) if tables else wp.observation_messages(wp.weather_records(pages))
     deliver(frame.select("key", "value"), target, topic)
 
 
+def scrape_targets_job(spark: SparkSession, list_folder: str, pages: DataFrame, out: str) -> DataFrame:
+    """The '.csv' airport list files of a folder to the table of pages to scrape."""
+    sinks.sink_parquet(cat.scrape_targets(files.scan_csv_directory(spark, list_folder), pages), out, mode="overwrite")
+    return spark.read.parquet(out)
+
+
 def delay_prediction_job(flights: DataFrame, model_path: str, out: str, with_weather: bool = False) -> DataFrame:
     """Train on flights before May, save the model and write the scored later flights."""
     scored = pr.train_and_score(flights, with_weather=with_weather, model_path=model_path)

@@ -37,3 +37,13 @@ FROM airport_lists l JOIN web_pages p
   ON p.url = l.link OR starts_with(p.url, l.link || '/')
 WHERE l.link IS NOT NULL
 """
+
+SCRAPE_TARGETS_SQL = """
+WITH links AS (SELECT DISTINCT link FROM airport_lists WHERE link IS NOT NULL AND file_name LIKE '%.csv'),
+targets AS (
+  SELECT link, section, CASE WHEN section = '' THEN link ELSE link || '/' || section END AS url
+  FROM links, (VALUES (''), ('departures'), ('weather'), ('reviews')) s(section)
+)
+SELECT link, section, t.url, count(p.page_id) AS fetches, max(p.fetched_at) FILTER (WHERE p.html <> '') AS last_stored_at
+FROM targets t LEFT JOIN web_pages p ON p.url = t.url GROUP BY ALL
+"""

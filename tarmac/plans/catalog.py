@@ -152,3 +152,25 @@ def airport_stats_history(pages: DataFrame, lists: DataFrame) -> DataFrame:
     fields = F.concat("stats", F.array("utc", "local", "airport"))
     names = ["rating", "temp", "arrival_delay_index", "departure_delay_index", "utc", "local", "airport"]
     return stats.select("page_id", *[F.get(fields, i).alias(name) for i, name in enumerate(names)])
+
+
+# The pages of a listed airport, by what follows its link.
+TARGET_SECTIONS = ["", "departures", "weather", "reviews"]
+
+
+def scrape_targets(lists: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every page to scrape for the listed airports, with how often it was fetched and when it was last stored.
+
+    Each distinct link stands for its own page and its sections; pages never
+    fetched are listed as well. A fetch that brought a null or empty page counts
+    as a fetch but stores nothing, so a target with fetches and no
+    `last_stored_at` keeps failing. Fetches are counted by URL before they meet
+    the targets.
+    """
+    targets = lists.where(F.col("link").isNotNull()).select("link").distinct().select(
+        "link", F.explode(F.array(*map(F.lit, TARGET_SECTIONS))).alias("section")).withColumn(
+        "url", F.when(F.col("section") == "", F.col("link")).otherwise(F.concat("link", F.lit("/"), "section")))
+    stored = F.when(F.col("html") != "", F.col("fetched_at"))
+    fetched = pages.groupBy("url").agg(F.count("*").alias("fetches"), F.max(stored).alias("last_stored_at"))
+    return targets.join(fetched, "url", "left").select(
+        "link", "section", "url", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_stored_at")

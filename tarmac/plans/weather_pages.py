@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators import html
 from tarmac.operators import pages as pg
 
 # Labels with their own column in the wide record table, and the column names.
@@ -81,26 +82,44 @@ def observation_messages(records: DataFrame) -> DataFrame:
     return records.select(F.col("airport").alias("key"), F.to_json(body).alias("value"))
 
 
-def observation_tables(records: DataFrame) -> DataFrame:
-    """One message per airport page: its observations as a text table with aligned columns.
+_ESCAPES = str.maketrans({"\n": r"\n", "\r": r"\r", "\t": r"\t"})
+
+
+def aligned_table(records: list[dict[str, str]]) -> str:
+    """Records as lines of right-aligned cells under their labels, in order of first appearance.
+
+    A label that a record lacks reads NaN. Line breaks and tabs are spelled out,
+    so that every record stays one line.
+    """
+    labels = list(dict.fromkeys(label for record in records for label in record))
+    lines = [labels] + [[record.get(label, "NaN") for label in labels] for record in records]
+    cells = [[cell.translate(_ESCAPES) for cell in line] for line in lines]
+    widths = [max(map(len, column)) for column in zip(*cells)]
+    return "\n".join(" ".join(cell.rjust(width) for cell, width in zip(line, widths)) for line in cells)
+
+
+def _observation_table(root, url):
+    """The observation lists of a page as one text; the page's date is the last item of each."""
+    records = []
+    for _, items, date in html.extract_weather_page(root, url):
+        record = {}
+        for item in items:
+            label, colon, value = item.partition(":")
+            if colon:
+                record[label.strip()] = value.strip()
+        record["Date"] = "NaN" if date is None else date
+        records.append(record)
+    return [(aligned_table(records),)] if records else []
+
+
+def observation_tables(pages: DataFrame) -> DataFrame:
+    """One message per airport weather page: its observations as a text table with aligned columns.
 
     A page is one fetch of one airport, so each message is bounded by page
-    size. The columns are Date, the known labels, and any other label on the
-    page; each is as wide as its longest value or its header.
+    size, and is made where the page is read.
     """
-    known = F.array(F.lit("Date"), *[F.lit(label) for _, label in RECORD_LABELS])
-    cells = F.map_concat(F.create_map(F.lit("Date"), F.coalesce("date", F.lit(""))), record_map(records))
-    grouped = records.select("airport", "page_id", "list_idx", cells.alias("cells")).groupBy("airport", "page_id").agg(
-        F.sort_array(F.collect_list(F.struct("list_idx", F.map_entries("cells").alias("cells")))).alias("rows"))
-    labels = F.array_sort(F.flatten(F.transform("rows", lambda r: r["cells"]["key"])))
-    headed = grouped.withColumn("header", F.array_distinct(F.concat(known, labels)))
-    tabled = headed.withColumn("table", F.concat(F.array("header"), F.transform("rows", lambda r: F.transform(
-        "header", lambda h: F.coalesce(F.map_from_entries(r["cells"])[h], F.lit(""))))))
-    measured = tabled.withColumn("widths", F.transform(
-        "header", lambda _, i: F.array_max(F.transform("table", lambda r: F.length(F.get(r, i))))))
-    line = lambda r: F.array_join(F.transform(r, lambda c, i: F.rpad(c, F.get("widths", i), F.lit(" "))), " | ")
-    return measured.select(
-        F.col("airport").alias("key"), "page_id", F.array_join(F.transform("table", line), "\n").alias("value"))
+    found = pg.scan_pages(weather_pages(pages), _observation_table, "value string", keep=["airport"])
+    return found.select("page_id", F.col("airport").alias("key"), "value")
 
 
 def reviews_by_link(lists: DataFrame, pages: DataFrame) -> DataFrame:

@@ -300,7 +300,7 @@ def publish_weather_observations(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_weather_tables(spark: SparkSession, tables: str) -> DataFrame:
     """One aligned text table message per airport weather page."""
-    return wp.observation_tables(weather_records(spark, tables))
+    return wp.observation_tables(_web(spark, tables))
 
 
 def airport_reviews(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import html
 from tarmac.operators.graph import bfs_levels
 from tarmac.plans.departures import CELLS, board_csv_messages
-from tarmac.plans.weather_pages import RECORD_LABELS, observation_tables
+from tarmac.plans.weather_pages import observation_tables
 from tarmac.streaming.tables import upsert_partitions
 
 
@@ -30,17 +30,21 @@ def test_searches_follow_long_chains(spark):
     assert {(r.node, r.hops) for r in bfs_levels(edges, starts).collect()} == {(i, i) for i in range(13)}
 
 
-def test_weather_tables_carry_every_label(spark):
-    names = ", ".join(f"{name} string" for name, _ in RECORD_LABELS)
-    schema = f"airport string, page_id long, list_idx int, date string, {names}, extra map<string, string>"
-    empty = [None] * (len(RECORD_LABELS) - 1)
-    records = spark.createDataFrame(
-        [("tun", 1, 1, None, "b", *empty, {}), ("tun", 1, 0, "2024-03-08", "a", *empty, {"Runway": "wet and dark"})], schema)
-    (message,) = observation_tables(records).collect()
-    header, first, second = ([c.strip() for c in line.split(" | ")] for line in message.value.split("\n"))
-    assert header == ["Date", *[label for _, label in RECORD_LABELS], "Runway"]
-    assert (first[:2], first[-1]) == (["2024-03-08", "a"], "wet and dark") and second[:2] == ["", "b"]
-    assert len({len(line) for line in message.value.split("\n")}) == 1
+def test_weather_tables_of_a_page(spark):
+    page = """<table><tr class="master expandable"><td>x</td><td>2024-03-08</td></tr>
+        <tr class="slave"><td><ul><li>Time: 08:20</li><li>Wind: 10 kt</li><li>no colon</li></ul>
+        <ul><li>Wind: </li><li>Clouds: few&#9;high</li><li>Date: never</li><li>Time: 1</li><li>Time: 08:50</li></ul></td></tr></table>"""
+    undated = '<table><tr class="slave"><td><ul><li>Date: 5</li><li>é: ü</li></ul></td></tr></table>'
+    address = "https://site.example/airports/{}/{}"
+    pages = spark.createDataFrame(
+        [(1, address.format("tun", "weather"), page), (2, address.format("klo", "weather"), undated),
+         (3, address.format("tun", "reviews"), page), (4, address.format("tun", "weather"), None),
+         (5, address.format("tun", "weather"), "<p>none</p>")], "page_id long, url string, html string")
+    found = {r.page_id: (r.key, r.value) for r in observation_tables(pages).collect()}
+    assert found == {1: ("tun", "\n".join([
+        " Time  Wind       Date    Clouds",
+        "08:20 10 kt 2024-03-08       NaN",
+        r"08:50       2024-03-08 few\thigh"])), 2: ("klo", "Date é\n NaN ü")}
 
 
 def test_boards_without_a_country_come_in_ordered_chunks(spark):
