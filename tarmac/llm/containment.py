@@ -6,6 +6,9 @@ each partition documents are read in overlapping windows of twice its largest
 item. An item then lies whole in a window and makes up at least a fifth of it,
 which SIGNATURE minima miss about once in a million. Each pair found is
 verified by the share of the item's shingles that the document contains.
+
+Items too short for a shingle are looked up whole, among the document's
+sequences of as many words.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarmac.llm.words import NO_LETTER, find_words, row_slices, shingle_hashes, span_hashes, window_starts
+from tarmac.llm.words import NO_LETTER, find_words, row_slices, shingle_hashes, span_hashes, text_bytes, window_starts
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
@@ -35,12 +38,27 @@ _FACTORS = _DRAW.integers(1 << 31, 1 << 32, SIGNATURE, dtype=np.uint32) | np.uin
 _TERMS = _DRAW.integers(0, 1 << 32, SIGNATURE, dtype=np.uint32)
 
 
-def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all shingles of lower-case words, and where those of each text begin."""
-    words = find_words(pc.utf8_lower(pc.fill_null(texts, "")), NO_LETTER)
-    hashes = shingle_hashes(span_hashes(words.data, words.start, words.end), SHINGLE_WORDS)
-    count = np.maximum(np.diff(words.first) - SHINGLE_WORDS + 1, 0)
-    return hashes[window_starts(words.first, SHINGLE_WORDS)], np.concatenate(([0], np.cumsum(count)))
+# Lead bytes of characters in scripts that put no space between words, among others.
+_UNSPACED_LEADS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xF0])
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all lower-case words, and where those of each text begin.
+
+    In scripts without spaces between words, each character is a word.
+    """
+    lower = pc.utf8_lower(pc.fill_null(texts, ""))
+    if _UNSPACED_LEADS[text_bytes(lower)[0]].any():
+        lower = pc.replace_substring_regex(lower, _UNSPACED, r" \1 ")
+    words = find_words(lower, NO_LETTER)
+    return span_hashes(words.data, words.start, words.end), words.first
+
+
+def _shingles(words: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of `size` words, and where those of each text begin."""
+    count = np.maximum(np.diff(first) - size + 1, 0)
+    return shingle_hashes(words, size)[window_starts(first, size)], np.concatenate(([0], np.cumsum(count)))
 
 
 def _steps(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +79,21 @@ class Partition:
 
 
 class ItemIndex:
-    """A block of test items, partitioned by size."""
+    """A block of test items, partitioned by size.
+
+    Items below SHINGLE_WORDS words are kept apart by their number of words, as one hash each.
+    """
 
     def __init__(self, items: list[tuple[object, str]]):
-        hashes, first = _shingles(pa.array([text for _, text in items], pa.string()))
+        words, ends = _word_hashes(pa.array([text for _, text in items], pa.string()))
+        self.short = {}
+        for n in range(1, SHINGLE_WORDS):
+            mine = np.flatnonzero(np.diff(ends) == n)
+            if len(mine):
+                whole = shingle_hashes(words, n)[ends[mine]]
+                order = np.argsort(whole, kind="stable")
+                self.short[n] = whole[order], mine[order]
+        hashes, first = _shingles(words, ends)
         self.ids = [key for key, _ in items]
         self.shingles = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
         size = np.array([len(s) for s in self.shingles])
@@ -101,14 +130,25 @@ class ItemIndex:
 
     def contained(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(row, item, containment) of every item found in a text."""
-        hashes, first = _shingles(texts)
-        pairs = []
+        words, ends = _word_hashes(texts)
+        pairs = [(row, item, 1.0) for n in self.short for row, item in sorted(self.whole(words, ends, n))]
+        hashes, first = _shingles(words, ends)
         for row, item in sorted(self.candidates(hashes, first)):
             share = float(np.isin(self.shingles[item], hashes[first[row]:first[row + 1]]).mean())
             if share >= LEAST_CONTAINMENT:
                 pairs.append((row, item, share))
         return pairs
 
+    def whole(self, words: np.ndarray, ends: np.ndarray, n: int) -> set[tuple[int, int]]:
+        """(row, item) pairs where all n words of a short item stand in a row in the text."""
+        wanted, items = self.short[n]
+        hashes, first = _shingles(words, ends, n)
+        low, high = (np.searchsorted(wanted, hashes, side) for side in ("left", "right"))
+        hit = np.flatnonzero(low < high)
+        rows = np.searchsorted(first, hit, side="right") - 1
+        seen = set(zip(rows.tolist(), low[hit].tolist(), high[hit].tolist()))
+        return {(row, int(item)) for row, a, b in seen for item in items[a:b]}
+
 
 def find_items(
     df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
@@ -117,11 +157,14 @@ def find_items(
     """Pairs of a document and a test item it contains, as (key, item_key, containment).
 
     An item is contained when at least LEAST_CONTAINMENT of its distinct 5-word
-    shingles occur in the document; case and punctuation do not count. Items of
-    fewer than five words are too short to tell and are never found, nor is
-    anything in null or short documents. The items are the query set: they are
-    sent to the documents in blocks of about BLOCK_BYTES. Repeated rows on
-    either side give repeated pairs.
+    shingles occur in the document; case and punctuation do not count. An item
+    of fewer than five words is contained when the document has its words in a
+    row. In scripts that put no space between words, each character is a word.
+
+    Null and empty texts contain nothing, and items without a word are in no
+    document. The items are the query set: they are sent to the documents in
+    blocks of about BLOCK_BYTES. Repeated rows on either side give repeated
+    pairs.
     """
     schema = T.StructType([
         df.schema[key], T.StructField(item_key, items.schema[item_key].dataType), T.StructField("containment", T.DoubleType())])
@@ -159,7 +202,12 @@ def _each_slice(df: DataFrame, shared: Broadcast, text: str, work: Callable, sch
 def drop_containing(
     df: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
-    """The rows, with all columns, whose text contains none of the test items."""
+    """The rows, with all columns, whose text contains none of the test items, as `find_items` tells it.
+
+    Rows with a null or empty text stay, and without items all do. Mind that an
+    item of one common word rejects every document with that word; leave such
+    items out of the table.
+    """
     def keep(index: ItemIndex, part: pa.RecordBatch) -> pa.RecordBatch:
         clean = np.ones(len(part), bool)
         clean[[row for row, _, _ in index.contained(part[text])]] = False

@@ -114,7 +114,7 @@ def test_items_are_found_inside_long_documents(spark):
         at = rng.randint(0, len(words))
         documents.append((i, " ".join([*words[:at], item.upper() + ",", *words[at:]])))
     documents += [(100 + i, prose(400, 7000 + i)) for i in range(30)] + [(200, None), (201, "")]
-    items += [(90, None), (91, "too short")]
+    items += [(90, None), (91, "not there"), (92, "...")]
     found = containment.find_items(
         spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(60)}
@@ -132,3 +132,35 @@ def test_partly_contained_items_and_dropping(spark, odd_documents):
     assert [r.doc_id for r in containment.drop_containing(documents, items).collect()] == [2, 3]
     assert containment.drop_containing(odd_documents, items.limit(0)).count() == odd_documents.count()
     assert containment.find_items(odd_documents.limit(0), items).count() == 0
+
+
+def slow_contained(documents, items):
+    unspaced = lambda c: "\u4e00" <= c <= "\u9fff" or "\u3040" <= c <= "\u30ff" or "\u0e01" <= c <= "\u0e5b"
+    def words(text):
+        spaced = "".join(f" {c} " if unspaced(c) else c if c.isalnum() or ord(c) > 127 else " " for c in (text or "").lower())
+        return spaced.split()
+    found = set()
+    for doc, text in documents:
+        held = words(text)
+        for item, wanted in items:
+            wanted = words(wanted)
+            size = min(5, len(wanted))
+            parts = {tuple(wanted[i:i + size]) for i in range(len(wanted) - size + 1)} if wanted else set()
+            there = {tuple(held[i:i + size]) for i in range(len(held) - size + 1)}
+            if parts and len(parts & there) >= 0.8 * len(parts):
+                found.add((doc, item))
+    return found
+
+
+def test_items_of_any_length_and_script_equal_a_slow_search(spark):
+    rng = random.Random(6)
+    chinese = lambda n: "".join(chr(0x4e00 + rng.randrange(3000)) for _ in range(n))
+    texts = [prose(rng.randrange(1, 60), i) for i in range(25)] + [chinese(41), chinese(3), "東京 tower", "ไทย", "Yes!", "yes", "a b c d"]
+    items = list(enumerate(texts)) + [(99, "")]
+    documents = [(i, prose(rng.randrange(500), 900 + i)) for i in range(40)] + [(200, None), (201, "")]
+    for i, text in enumerate(texts):
+        around = [prose(rng.randrange(40), 3000 + i), chinese(30)]
+        documents += [(300 + i, f"{around[0]} {text}. {around[1]}"), (400 + i, f"{around[1]}{text.upper()}{around[1]}")]
+    found = containment.find_items(
+        spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == slow_contained(documents, items)
