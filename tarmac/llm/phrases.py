@@ -29,12 +29,14 @@ from tarmac.session import run_dir
 
 LONGEST = 5
 LEAST = 100
-SHARDS = 3
+SHARDS = 2
 # Characters that end a piece of text; phrases never reach across them.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 23
 FEWEST_BITS, MOST_BITS = 24, 30  # of the membership table, as powers of two
 _BUCKET = 1 << 15  # bits in one value of bitmap_construct_agg
+# A place is one number: partition, row of the index within it, word within the row, and words in the phrase.
+_ROW_BITS, _WORD_BITS, _SIZE_BITS = 13, 28, 3
 
 _ENDS = np.zeros(256, bool)
 _ENDS[[ord(c) for c in PIECE_ENDS]] = True
@@ -59,21 +61,23 @@ def _indexed(texts: pa.Array) -> tuple[int, list[int], list[int], list[bytes]]:
 def index_words(df: DataFrame, text: str, lang: str, shards: int) -> DataFrame:
     """The texts as word indexes, one row for each language in a slice of a partition, dealt over `shards`."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at = TaskContext.get().partitionId()
+        at = partition = TaskContext.get().partitionId()
+        row = partition << _ROW_BITS
         for batch in batches:
             for part in row_slices(batch, "text", SLICE_BYTES):
                 for name in pc.unique(part["lang"]).to_pylist():
                     n, ids, hashes, texts = _indexed(part["text"].filter(pc.equal(part["lang"], name)))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([at % shards], pa.int32()), pa.array([name]), pa.array([n], pa.int64()),
+                        pa.array([at % shards], pa.int32()), pa.array([row], pa.int64()), pa.array([name]), pa.array([n], pa.int64()),
                         pa.array([ids], pa.list_(pa.int32())), pa.array([hashes], pa.list_(pa.int64())),
                         pa.array([[t.decode() for t in texts]], pa.list_(pa.string())),
-                    ], ["shard", "lang", "n", "ids", "hashes", "words"])
+                    ], ["shard", "row", "lang", "n", "ids", "hashes", "words"])
+                    row += 1
                 at += 1
 
     chosen = df.select(df[text].alias("text"), F.coalesce(df[lang].cast("string"), F.lit("und")).alias("lang"))
     return chosen.mapInArrow(
-        index, "shard int, lang string, n long, ids array<int>, hashes array<long>, words array<string>")
+        index, "shard int, row long, lang string, n long, ids array<int>, hashes array<long>, words array<string>")
 
 
 def _first_hashes(lang: str, words: np.ndarray) -> np.ndarray:
@@ -110,7 +114,7 @@ def _membership(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def _count_shard(indexed: DataFrame, active: np.ndarray, done: np.ndarray, singles: bool, longest: int) -> DataFrame:
-    """Occurrences in one shard of every phrase that is being counted: (key, a).
+    """Occurrences in one shard of every phrase that is being counted, and the place of one: (key, place, a).
 
     `active` marks phrases at the threshold; a phrase whose parts are both in
     it is counted, unless both were already in `done` a full cycle ago.
@@ -119,15 +123,20 @@ def _count_shard(indexed: DataFrame, active: np.ndarray, done: np.ndarray, singl
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        rows = lambda keys, n: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "a"])
         for batch in batches:
-            for lang, ids, hashes in zip(batch["lang"].to_pylist(), batch["ids"], batch["hashes"]):
+            for row, lang, ids, hashes in zip(
+                    batch["row"].to_pylist(), batch["lang"].to_pylist(), batch["ids"], batch["hashes"]):
+                def rows(found: np.ndarray, at: np.ndarray, size: int, n: np.ndarray) -> pa.RecordBatch:
+                    place = ((row << _WORD_BITS) + at.astype(np.int64) << _SIZE_BITS) + size
+                    return pa.RecordBatch.from_arrays(
+                        [pa.array(_keys(found, size == longest)), pa.array(place), pa.array(n.astype(np.int64))], ["key", "place", "a"])
+
                 ids, hashes = ids.values.to_numpy(), hashes.values.to_numpy().view(np.uint64)
                 if not len(ids):
                     continue
                 single = _first_hashes(lang, hashes)
                 if singles:
-                    yield rows(_keys(single, False), np.bincount(ids[ids >= 0], minlength=len(hashes)))
+                    yield rows(single, np.zeros(len(single)), 1, np.bincount(ids[ids >= 0], minlength=len(hashes)))
                 words = np.append(hashes, np.uint64(0))[ids]
                 # Where phrases at the threshold begin, their hashes, and whether they were there a cycle ago.
                 start = np.flatnonzero(np.append(_marked(now, single), False)[ids])
@@ -137,51 +146,55 @@ def _count_shard(indexed: DataFrame, active: np.ndarray, done: np.ndarray, singl
                     pair = np.flatnonzero(np.diff(start) == 1)  # two that overlap make a longer one
                     start, old = start[pair], old[pair] & old[pair + 1]
                     shorter = _longer(shorter[pair], words[start + size - 1])
-                    found, n = np.unique(shorter[~old], return_counts=True)
+                    found, first, n = np.unique(shorter[~old], return_index=True, return_counts=True)
                     if len(n):
-                        yield rows(_keys(found, size == longest), n)
+                        yield rows(found, start[~old][first], size, n)
                     often = np.flatnonzero(_marked(now, shorter))
                     start, shorter, old = start[often], shorter[often], old[often]
                     old &= _marked(before, shorter)
 
-    return indexed.select("lang", "ids", "hashes").mapInArrow(count, "key long, a long")
+    return indexed.select("row", "lang", "ids", "hashes").mapInArrow(count, "key long, place long, a long")
 
 
-def _spell(indexed: DataFrame, often: np.ndarray, longest: int) -> DataFrame:
-    """Phrases that `often` marks, with their words and the keys of the parts they can be cut into.
+def _spell(indexed: DataFrame, often: DataFrame) -> DataFrame:
+    """The words of each phrase of (key, place, a), and the keys of the parts it can be cut into.
 
-    Returns (key, lang, phrase, lefts, rights): the parts before and after the first, second ... word.
+    Returns (key, a, lang, phrase, lefts, rights) for phrases of two words or
+    more: the parts before and after the first, second ... word. Each phrase is
+    read once, at its place.
     """
-    shared = indexed.sparkSession.sparkContext.broadcast(often)  # of bounded size
+    within = _WORD_BITS + _SIZE_BITS
+    places = often.where(F.col("place") % (1 << _SIZE_BITS) > 1).groupBy(F.shiftright("place", within).alias("row")).agg(
+        *[F.collect_list(c).alias(c) for c in ("key", "place", "a")])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, ids, hashes, texts in zip(*(batch[c] for c in ("lang", "ids", "hashes", "words"))):
-                lang, ids, texts = lang.as_py(), ids.values.to_numpy(), texts.as_py()
-                words = np.append(hashes.values.to_numpy().view(np.uint64), np.uint64(0))[ids]
-                # chains[k]: hashes of the phrases of k + 1 words, by their first word
-                chains, whole = [_first_hashes(lang, words)], ids >= 0
-                for size in range(2, longest + 1):
-                    n = len(ids) - size + 1
-                    if n < 1:
-                        break
-                    chains.append(_longer(chains[-1][:n], words[size - 1:]))
-                    whole = whole[:n] & (ids[size - 1:] >= 0)
-                    at = np.flatnonzero(whole & _marked(shared.value, chains[-1]))
-                    found, first = np.unique(chains[-1][at], return_index=True)
-                    at = at[first]
-                    parts = range(1, size)
-                    lefts = np.stack([_keys(chains[k - 1][at], False) for k in parts], axis=1)
-                    rights = np.stack([_keys(chains[size - k - 1][at + k], False) for k in parts], axis=1)
-                    phrases = [" ".join([texts[i] for i in row]) for row in ids[at[:, None] + np.arange(size)].tolist()]
+            for i in range(batch.num_rows):
+                ids, hashes, keys, places, counts = (
+                    batch[c][i].values.to_numpy() for c in ("ids", "hashes", "key", "place", "a"))
+                lang, texts = batch["lang"][i].as_py(), batch["words"][i].as_py()
+                at, sizes = places % (1 << within) >> _SIZE_BITS, places % (1 << _SIZE_BITS)
+                for size in np.unique(sizes).tolist():
+                    mine = np.flatnonzero(sizes == size)
+                    index = ids[at[mine][:, None] + np.arange(size)]
+                    words = hashes[index].view(np.uint64)
+
+                    def part(start: int, end: int) -> np.ndarray:
+                        found = _first_hashes(lang, words[:, start])
+                        for k in range(start + 1, end):
+                            found = _longer(found, words[:, k])
+                        return _keys(found, False)
+
+                    lefts = np.stack([part(0, k) for k in range(1, size)], axis=1)
+                    rights = np.stack([part(k, size) for k in range(1, size)], axis=1)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(_keys(found, size == longest)), pa.array([lang] * len(at), pa.string()), pa.array(phrases, pa.string()),
+                        pa.array(keys[mine]), pa.array(counts[mine]), pa.array([lang] * len(mine)),
+                        pa.array([" ".join([texts[w] for w in row]) for row in index.tolist()]),
                         pa.array(list(lefts), pa.list_(pa.int64())), pa.array(list(rights), pa.list_(pa.int64())),
-                    ], ["key", "lang", "phrase", "lefts", "rights"])
+                    ], ["key", "a", "lang", "phrase", "lefts", "rights"])
 
-    found = indexed.select("lang", "ids", "hashes", "words").mapInArrow(
-        spell, "key long, lang string, phrase string, lefts array<long>, rights array<long>")
-    return found.groupBy("key").agg(*[F.first(c).alias(c) for c in found.columns[1:]])
+    return indexed.select("row", "lang", "ids", "hashes", "words").join(places, "row").mapInArrow(
+        spell, "key long, a long, lang string, phrase string, lefts array<long>, rights array<long>")
 
 
 def count_phrases(
@@ -189,36 +202,42 @@ def count_phrases(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All phrases of up to `longest` words with `least` or more occurrences.
 
-    Returns three tables: (key, a) with the occurrences of each phrase; (key,
-    lang, phrase, lefts, rights) with the words of those of two or more, and
-    the keys of the parts before and after each of their cuts; and (lang, n)
-    with the number of words. A key is a 64-bit hash of language and words.
+    Returns three tables: (key, place, a) with the occurrences of each phrase;
+    (key, a, lang, phrase, lefts, rights) with the words of those of two or
+    more, and the keys of the parts before and after each of their cuts; and
+    (lang, n) with the number of words. A key is a 64-bit hash of language and
+    words.
     """
     spark, base = df.sparkSession, run_dir(df.sparkSession, "phrases")
     index_words(df, text, lang, shards).write.partitionBy("shard").parquet(f"{base}/words")
     indexed = spark.read.schema(
-        "lang string, n long, ids array<int>, hashes array<long>, words array<string>, shard int").parquet(f"{base}/words")
+        "row long, lang string, n long, ids array<int>, hashes array<long>, words array<string>, shard int").parquet(f"{base}/words")
     total = indexed.agg(F.sum("n")).head()[0] or 0
     bits = min(max((total // 4).bit_length(), FEWEST_BITS), MOST_BITS)
     tables, step, last = [np.zeros((1 << bits) // 8, np.uint8)], 0, False
+    # Occurrences in the latest scan, the one before it and so on: one full cycle.
+    cycle = [f"n{i}" for i in range(shards)]
+    in_cycle = sum((F.col(n) for n in cycle[1:]), F.col(cycle[0]))
+    schema = "key long, place long, " + ", ".join(f"{n} long" for n in cycle)
     while not last:
         done = tables[0] if len(tables) > shards else np.zeros_like(tables[0])
-        _count_shard(indexed.where(F.col("shard") == step % shards), tables[-1], done, step < shards, longest) \
-            .groupBy("key").agg(F.sum("a").alias("a")).write.parquet(f"{base}/counts/step={step}")
-        # All occurrences of a phrase so far are in the last cycle of scans.
-        counts = spark.read.schema("key long, a long, step int").parquet(f"{base}/counts").where(F.col("step") > step - shards)
-        counts.groupBy("key").agg(F.sum("a").alias("a")).where(F.col("a") >= least) \
-            .write.parquet(f"{base}/often/step={step}")
-        often = spark.read.schema("key long, a long, step int").parquet(f"{base}/often")
-        grown = often.where((F.col("step") == step) & (F.col("key") % 2 == 0))
+        counts = _count_shard(indexed.where(F.col("shard") == step % shards), tables[-1], done, step < shards, longest) \
+            .select("key", "place", F.col("a").alias("n0"), *[F.lit(0).cast("long").alias(n) for n in cycle[1:]])
+        if step and shards > 1:
+            before = spark.read.schema(schema).parquet(f"{base}/counts/step={step - 1}") \
+                .select("key", "place", F.lit(0).cast("long").alias("n0"), *[F.col(old).alias(n) for old, n in zip(cycle, cycle[1:])])
+            counts = counts.unionByName(before.where(in_cycle > 0))
+        counts.groupBy("key").agg(F.max("place").alias("place"), *[F.sum(n).alias(n) for n in cycle]) \
+            .write.parquet(f"{base}/counts/step={step}")
+        grown = spark.read.schema(schema).parquet(f"{base}/counts/step={step}").where((in_cycle >= least) & (F.col("key") % 2 == 0))
         tables = tables[-shards:] + [tables[-1] | _membership(grown, bits)]
         step += 1
         last = step >= shards and bool((tables[0] == tables[-1]).all())  # nothing joined during a whole cycle
-    # One of these sums covers a phrase's whole cycle, and none can be higher.
-    full = often.groupBy("key").agg(F.max("a").alias("a"))
-    full.write.parquet(f"{base}/full")
-    full = spark.read.parquet(f"{base}/full")
-    return full, _spell(indexed, _membership(full, bits), longest), indexed.groupBy("lang").agg(F.sum("n").alias("n"))
+    # One of a phrase's sums covers its whole cycle, and none can be higher.
+    spark.read.schema(schema + ", step int").parquet(f"{base}/counts").where(in_cycle >= least) \
+        .groupBy("key").agg(F.max("place").alias("place"), F.max(in_cycle).alias("a")).write.parquet(f"{base}/often")
+    often = spark.read.parquet(f"{base}/often")
+    return often, _spell(indexed, often), indexed.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def find_collocations(
@@ -237,8 +256,7 @@ def find_collocations(
     rows count as often as they occur. Without frequent phrases the result is
     empty. Ties rank by occurrences, then by the bytes of the phrase.
     """
-    often, spelled, sizes = count_phrases(df, text, lang, longest, least, shards)
-    phrases = spelled.join(often, "key")
+    often, phrases, sizes = count_phrases(df, text, lang, longest, least, shards)
     path = run_dir(df.sparkSession, "phrases") + "/spelled"
     phrases.write.parquet(path)
     phrases = df.sparkSession.read.parquet(path)
