@@ -10,19 +10,12 @@ Catalyst work.
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tarmac.functions.text import items_to_map
 from tarmac.operators import html as _html
 from tarmac.operators.rows import ready_clocks
 
-# Ship this package's code with the tasks by value, so executors do not need
-# it installed.
-cloudpickle.register_pickle_by_value(sys.modules["tarmac"])
-
 BOARD_TABLE_CLASS = "table table-condensed table-hover data-table m-n-t-15"
 AIRPORT_LINK_PREFIX = "https://www.flightboard.example/airports/"
 FAMILY_TITLE = "Aircraft family code"
