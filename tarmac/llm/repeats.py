@@ -4,7 +4,8 @@ A window is a number of consecutive words. Grouping all windows of a corpus
 exactly would shuffle far more than the corpus. A count-min sketch comes first:
 every partition counts its windows in a sketch, the sketches are merged, and
 the merged counts are never too low. Only windows estimated to repeat are then
-grouped exactly, so none is lost; a fuller sketch only lets more through.
+grouped exactly, so none is lost; a fuller sketch only lets more through. The
+sketch grows with the corpus, up to a size that every task can hold.
 
 Neighbouring windows mostly share their smallest inner shingle. Such a run of
 windows is a block. Equal windows have equal smallest shingles, so the sketch
@@ -29,7 +30,10 @@ from tarmac.session import run_dir
 
 WINDOW_WORDS = 20
 SKETCH_ROWS = 2
-SKETCH_BITS = 27  # cells of a sketch row, as a power of two; the merged sketch has one bit for each
+# Cells of a sketch row, as powers of two; the merged sketch has one bit for each. There are about eight cells for
+# each block of a corpus, a block for 35 bytes of text, up to the largest size that every task can hold.
+FEWEST_BITS, MOST_BITS = 20, 30
+CELL_BYTES = 4
 _PAGE_BITS = 20
 
 
@@ -65,18 +69,24 @@ def find_blocks(texts: pa.Array, window: int) -> Blocks:
     return Blocks(row, first - words.first[row], low[first], np.append(heads, len(at)), shingle_hashes(hashes, window)[at])
 
 
-def _cells(keys: np.ndarray) -> np.ndarray:
+def sketch_bits(df: DataFrame, text: str) -> int:
+    """The size of a sketch row for the texts of a table."""
+    size = df.agg(F.sum(F.octet_length(df[text]))).head()[0] or 0
+    return min(max((size // CELL_BYTES).bit_length(), FEWEST_BITS), MOST_BITS)
+
+
+def _cells(keys: np.ndarray, bits: int) -> np.ndarray:
     """The cell of each key in every sketch row, rows one after the other."""
-    rows = [(mixed(keys + np.uint64(r)) >> np.uint64(64 - SKETCH_BITS)) + np.uint64(r << SKETCH_BITS)
+    rows = [(mixed(keys + np.uint64(r)) >> np.uint64(64 - bits)) + np.uint64(r << bits)
             for r in range(SKETCH_ROWS)]
     return np.stack(rows).astype(np.int64)
 
 
-def repeated_cells(df: DataFrame, text: str, window: int) -> np.ndarray:
+def repeated_cells(df: DataFrame, text: str, window: int, bits: int) -> np.ndarray:
     """The merged sketch, as one bit for each cell: whether it counted two or more.
 
-    A partition's sketch travels as its filled cells. The result has a fixed
-    size, whatever the corpus.
+    A partition's sketch travels as its filled cells. The result depends in
+    size on `bits` alone.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, np.int64)]
@@ -88,37 +98,38 @@ def repeated_cells(df: DataFrame, text: str, window: int) -> np.ndarray:
 
         for batch in batches:
             for part in row_slices(batch, text):
-                held.append(_cells(find_blocks(part[text], window).key).ravel())
+                held.append(_cells(find_blocks(part[text], window).key, bits).ravel())
                 if sum(map(len, held)) > 4_000_000:
                     yield counted()
                     held = [np.zeros(0, np.int64)]
         yield counted()
 
     def pack(page: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << _PAGE_BITS, bool)
-        bits[page["cell"].to_numpy() & ((1 << _PAGE_BITS) - 1)] = True
-        return pa.table({"page": page["page"][:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        filled = np.zeros(1 << _PAGE_BITS, bool)
+        filled[page["cell"].to_numpy() & ((1 << _PAGE_BITS) - 1)] = True
+        return pa.table({"page": page["page"][:1], "bits": pa.array([np.packbits(filled).tobytes()], pa.binary())})
 
     merged = df.select(df[text]).mapInArrow(sketch, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
     pages = merged.where("n > 1").select(F.shiftright("cell", _PAGE_BITS).alias("page"), "cell") \
         .groupBy("page").applyInArrow(pack, "page int, bits binary")
-    bits = np.zeros((SKETCH_ROWS << (SKETCH_BITS - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
+    table = np.zeros((SKETCH_ROWS << (bits - _PAGE_BITS), 1 << (_PAGE_BITS - 3)), np.uint8)
     for page, packed in pages.toLocalIterator():
-        bits[page] = np.frombuffer(packed, np.uint8)
-    return bits.ravel()
+        table[page] = np.frombuffer(packed, np.uint8)
+    return table.ravel()
 
 
 def _repeated_blocks(df: DataFrame, key: str, text: str, window: int) -> DataFrame:
     """Blocks estimated to repeat: (doc, start, n, low, block, windows), with hashes for what they contain."""
-    shared = df.sparkSession.sparkContext.broadcast(repeated_cells(df, text, window))  # of fixed size
+    bits = sketch_bits(df, text)
+    shared = df.sparkSession.sparkContext.broadcast(repeated_cells(df, text, window, bits))  # of bounded size
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
+        table = shared.value
         for batch in batches:
             for part in row_slices(batch, text):
                 found = find_blocks(part[text], window)
-                cells = _cells(found.key)
-                often = np.flatnonzero(((bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).all(axis=0))
+                cells = _cells(found.key, bits)
+                often = np.flatnonzero(((table[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1).all(axis=0))
                 begin, n = found.begin[often], np.diff(found.begin)[often]
                 ends = np.append(0, np.cumsum(n))
                 windows = found.windows[np.repeat(begin - ends[:-1], n) + np.arange(ends[-1])]

@@ -97,6 +97,17 @@ def test_repeats_equal_brute_force(spark):
         assert all(r.kept_sha256 == hashlib.sha256(r.kept_text.encode()).hexdigest() for r in found)
 
 
+def test_a_full_sketch_loses_nothing(spark, monkeypatch):
+    documents = [(i, " ".join([prose(60, i), prose(30, i % 7)])) for i in range(80)]
+    frame = spark.createDataFrame(documents, "doc_id long, text string")
+    assert repeats.sketch_bits(frame, "text") == repeats.FEWEST_BITS
+    for name, value in {"_PAGE_BITS": 5, "FEWEST_BITS": 6, "MOST_BITS": 6}.items():
+        monkeypatch.setattr(repeats, name, value)
+    assert np.unpackbits(repeats.repeated_cells(frame, "text", 20, 6)).all()
+    found = {r.doc_id: r.kept_text for r in repeats.remove_repeats(frame).collect()}
+    assert found == {k: " ".join(w) for k, w in slow_repeats(documents, 20).items()}
+
+
 def test_repeats_of_odd_documents(spark, odd_documents):
     rows = repeats.remove_repeats(odd_documents).collect()
     assert len(rows) == odd_documents.count()
