@@ -30,10 +30,10 @@ from tarmac.session import run_dir
 
 WINDOW_WORDS = 20
 SKETCH_ROWS = 2
-# Cells of a sketch row, as powers of two; the merged sketch has one bit for each. There are about eight cells for
-# each block of a corpus, a block for 35 bytes of text, up to the largest size that every task can hold.
+# Cells of a sketch row, as powers of two; the merged sketch has one bit for each. There are four to eight cells
+# for each block of a corpus, a block for 35 bytes of text, up to the largest size that every task can hold.
 FEWEST_BITS, MOST_BITS = 20, 30
-CELL_BYTES = 4
+CELL_BYTES = 8
 _PAGE_BITS = 20
 
 
