@@ -71,9 +71,9 @@ def _split_schema(schema: str) -> list[str]:
     return parts
 
 
-def links_by_prefix(pages: DataFrame, prefix: str = AIRPORT_LINK_PREFIX) -> DataFrame:
+def links_by_prefix(pages: DataFrame, prefix: str = AIRPORT_LINK_PREFIX, keep=()) -> DataFrame:
     """Anchors whose raw href starts with `prefix`: (page_id, pos, text, href); pos counts all anchors."""
-    return scan_pages(pages, _html.extract_links_by_prefix, "pos int, text string, href string", prefix)
+    return scan_pages(pages, _html.extract_links_by_prefix, "pos int, text string, href string", prefix, keep=keep)
 
 
 def links_in_table(pages: DataFrame) -> DataFrame:
@@ -81,9 +81,9 @@ def links_in_table(pages: DataFrame) -> DataFrame:
     return scan_pages(pages, _html.extract_links_in_table, "pos int, text string, href string")
 
 
-def links_in_marked_rows(pages: DataFrame) -> DataFrame:
+def links_in_marked_rows(pages: DataFrame, keep=()) -> DataFrame:
     """First anchor of each tr containing a span: (page_id, row_idx, href), href made absolute."""
-    return scan_pages(pages, _html.extract_links_in_marked_rows, "row_idx int, href string")
+    return scan_pages(pages, _html.extract_links_in_marked_rows, "row_idx int, href string", keep=keep)
 
 
 def links_by_attribute(pages: DataFrame, name: str = "title", value: str = FAMILY_TITLE) -> DataFrame:
@@ -91,9 +91,9 @@ def links_by_attribute(pages: DataFrame, name: str = "title", value: str = FAMIL
     return scan_pages(pages, _html.extract_links_by_attribute, "pos int, text string, href string", name, value)
 
 
-def links_by_class(pages: DataFrame, cls: str = REGISTRATION_CLASS) -> DataFrame:
+def links_by_class(pages: DataFrame, cls: str = REGISTRATION_CLASS, keep=()) -> DataFrame:
     """Elements carrying the class token `cls`; pos counts all elements with a class attribute."""
-    return scan_pages(pages, _html.extract_links_by_class, "pos int, text string, href string", cls)
+    return scan_pages(pages, _html.extract_links_by_class, "pos int, text string, href string", cls, keep=keep)
 
 
 def board_rows(pages: DataFrame, table_class: str = BOARD_TABLE_CLASS, keep=()) -> DataFrame:
@@ -140,6 +140,6 @@ def airport_stats(pages: DataFrame, ready_only: bool = True) -> DataFrame:
     return ready_clocks(found, "utc", "local") if ready_only else found
 
 
-def link_targets(pages: DataFrame) -> DataFrame:
+def link_targets(pages: DataFrame, keep=()) -> DataFrame:
     """Distinct link targets of each page (resolved, without fragment): (page_id, target)."""
-    return scan_pages(pages, _html.extract_link_targets, "target string")
+    return scan_pages(pages, _html.extract_link_targets, "target string", keep=keep)

@@ -60,11 +60,9 @@ def airport_catalog(catalog_pages: DataFrame, countries: DataFrame) -> DataFrame
     links = allowed_countries(pg.links_in_table(index), countries)
     country_links = links.select("href", "slug").dropDuplicates()
     targets = pages_at(catalog_pages, country_links, "href")
-    airports = pg.links_in_marked_rows(targets).filter(F.col("href").isNotNull())
-    page_country = targets.select("page_id", "url").join(
-        country_links.withColumnRenamed("href", "url"), "url")
+    airports = pg.links_in_marked_rows(targets, keep=["url"]).filter(F.col("href").isNotNull())
     return (
-        airports.join(page_country, "page_id")
+        airports.join(country_links.withColumnRenamed("href", "url"), "url")
         .select(F.col("slug").alias("country"), F.col("href").alias("airport_url"),
                 last_segment("href").alias("airport"))
         .dropDuplicates(["country", "airport_url"])
@@ -81,10 +79,9 @@ def airport_lists_by_country(countries: DataFrame, catalog_pages: DataFrame,
     """For each named country, the airport anchors of its stored page(s): name and link."""
     named = clean_country_list(countries).select("name", "url").dropDuplicates()
     targets = pages_at(catalog_pages, named)
-    anchors = pg.links_by_prefix(targets, prefix)
+    anchors = pg.links_by_prefix(targets, prefix, keep=["url"])
     return (
-        anchors.join(targets.select("page_id", "url"), "page_id")
-        .join(named, "url")
+        anchors.join(named, "url")
         .select(F.col("name").alias("country"), "url", "page_id", "pos",
                 F.col("text").alias("name"), F.col("href").alias("link"))
     )
@@ -108,9 +105,8 @@ def aircraft_catalog(catalog_pages: DataFrame) -> DataFrame:
     families = pg.links_by_attribute(catalog_pages).filter(F.col("href").isNotNull()).select(
         F.col("text").alias("family"), F.col("href").alias("family_url"))
     targets = pages_at(catalog_pages, families, "family_url")
-    regs = pg.links_by_class(targets).join(
-        targets.select("page_id", F.col("url").alias("family_url")), "page_id").select(
-        "family_url", "pos", F.col("text").alias("registration"), F.col("href").alias("registration_url"))
+    regs = pg.links_by_class(targets, keep=["url"]).select(
+        F.col("url").alias("family_url"), "pos", F.col("text").alias("registration"), F.col("href").alias("registration_url"))
     return families.join(regs, "family_url").select(
         "family", "family_url", "pos", "registration", "registration_url")
 

@@ -42,8 +42,7 @@ def route_networks(flights: DataFrame) -> DataFrame:
 
 def crawl_reachable_pages(pages: DataFrame, start: str = CRAWL_START) -> DataFrame:
     """Stored URLs reachable by links from `start`, with the fewest clicks and the pages stored there."""
-    targets = pg.link_targets(pages).join(pages.select("page_id", "url"), "page_id")
-    edges = targets.select(F.col("url").alias("src"), F.col("target").alias("dst"))
+    edges = pg.link_targets(pages, keep=["url"]).select(F.col("url").alias("src"), F.col("target").alias("dst"))
     starts = pages.sparkSession.createDataFrame([(start, start)], "source string, node string")
     levels = graph.bfs_levels(edges, starts)
     stored = pages.groupBy("url").agg(F.count(F.lit(1)).alias("pages"))
