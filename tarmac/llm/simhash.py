@@ -1,13 +1,17 @@
 """Near-duplicate documents by SimHash fingerprints that differ in few bits.
 
 A fingerprint has eight bytes. Two that differ in at most d bits differ in at
-most d bytes, so they share at least 8 - d bytes in the same positions. The
-inverted index therefore posts each distinct fingerprint under every choice of
-8 - d positions together with the bytes it has there: two fingerprints meet in
-a posting exactly when their count of shared positional bytes reaches 8 - d.
-Postings of single bytes would hold a 256th of the corpus each; these hold only
-pairs that pass the count, and never more than 2 ** (8 * d) fingerprints. A
-posting's members are then compared bit by bit.
+most d bytes, so they share at least 8 - d bytes in the same positions. An
+inverted index finds such pairs: the eight positions form d + 2 blocks, of which
+a wanted pair shares at least two whole ones, so each distinct fingerprint is
+posted under every two blocks and the bytes it has there. For each pair that
+meets in a posting the shared positional bytes are tallied; pairs with 8 - d or
+more are kept and compared bit by bit.
+
+Large groups of near copies crowd some postings. A crowded posting is split by
+further positions, until its members share 8 - d of them. All its pairs then
+reach the tally, and it holds at most 2 ** (8 * d) fingerprints, whose few
+possible changes are looked up instead of comparing all pairs.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from tarmac.llm.components import component_labels
 from tarmac.session import run_dir
 
 _SEED = 42
+CROWD = 1024  # fingerprints of a posting whose pairs are all tallied
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -61,42 +66,87 @@ def _flips(max_bits: int, positions: tuple[int, ...]) -> np.ndarray:
     return np.array([sum(c) for n in range(1, max_bits + 1) for c in combinations(bits, n)], np.uint64)
 
 
-def similar_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links between distinct fingerprints that differ in at most max_bits bits.
+def _posted(rows: DataFrame, choices: dict[int, tuple[int, ...]]) -> DataFrame:
+    """Every row once for each choice of byte positions, with `posting`: the choice and the bytes there."""
+    masks = {i: sum(0xFF << (8 * p) for p in chosen) for i, chosen in choices.items()}
+    return rows.withColumn("posting", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("choice"), F.col("simhash").bitwiseAND(F.lit(m - (m >> 63 << 64))).alias("shared"))
+        for i, m in masks.items()])))
+
+
+def _tallied_pairs(values: np.ndarray, end: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of linked pairs within postings; end holds, for each place, where its posting ends."""
+    one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    at, apart = np.arange(len(values)), 1
+    while len(at := at[at + apart < end[at]]):
+        differing = values[at] ^ values[at + apart]
+        tally = np.count_nonzero(differing.view(np.uint8).reshape(-1, 8) == 0, axis=1)
+        close = at[tally >= 8 - max_bits]
+        close = close[np.bitwise_count(values[close] ^ values[close + apart]) <= max_bits]
+        one.append(close)
+        other.append(close + apart)
+        apart += 1
+    return np.concatenate(one), np.concatenate(other)
+
+
+def _changed_pairs(values: np.ndarray, flips: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of pairs that one of the changes turns into each other."""
+    order = np.argsort(values)
+    ranked, one, other = values[order], [], []
+    for flip in flips:
+        sought = ranked ^ flip
+        at = np.minimum(np.searchsorted(ranked, sought), len(ranked) - 1)
+        hit = (ranked[at] == sought) & (ranked < sought)
+        one.append(order[hit])
+        other.append(order[at[hit]])
+    return np.concatenate(one), np.concatenate(other)
+
+
+def similar_fingerprints(prints: DataFrame, max_bits: int = 2, crowd: int = CROWD) -> DataFrame:
+    """Links between distinct fingerprints that differ in at most max_bits bits, which may be 1 to 6.
 
     prints: (simhash, node), each simhash once. Returns (a, b) with a > b, the
-    nodes of linked fingerprints.
+    nodes of linked fingerprints. Postings of more than `crowd` fingerprints
+    are split.
     """
-    differing = list(combinations(range(8), max_bits))
-    masks = [sum(0xFF << (8 * p) for p in free) for free in differing]
-    signed = [m - (1 << 64) if m >> 63 else m for m in ((1 << 64) - 1 - m for m in masks)]
-    posting = F.explode(F.array(*[
-        F.struct(F.lit(i).cast("byte").alias("free"), F.col("simhash").bitwiseAND(F.lit(m)).alias("shared"))
-        for i, m in enumerate(signed)]))
+    spark = prints.sparkSession
+    blocks = np.array_split(np.arange(8), max_bits + 2)
+    coarse = {i: tuple(int(p) for block in two for p in block) for i, two in enumerate(combinations(blocks, 2))}
+    # A split posting keeps its positions and adds others.
+    finer = [(i, tuple(sorted({*chosen, *more}))) for i, chosen in coarse.items() for more in combinations(
+        sorted({*range(8)} - {*chosen}), max(0, 8 - max_bits - len(chosen)))]
+    fine = {i: shared for i, (_, shared) in enumerate(finer, len(coarse))}
+
+    posted = _posted(prints, coarse)
+    path = f"{run_dir(spark, 'simhash')}/crowded"
+    posted.groupBy("posting").count().where(F.col("count") > crowd).select("posting").write.parquet(path)
+    crowded = spark.read.parquet(path)  # stored, so that Spark knows its size when it chooses the join
+    whole = F.element_at(F.array(*[F.lit(i) for i, _ in finer]), F.col("posting.choice") - len(coarse) + 1)
+    split = posted.join(crowded, "posting", "left_semi").select("simhash", "node", F.col("posting.choice").alias("coarse"))
+    rows = posted.join(crowded, "posting", "left_anti").select("simhash", "node", "posting").unionByName(
+        _posted(split, fine).where(whole == F.col("coarse")).drop("coarse"))
     postings = (
-        prints.select(posting.alias("posting"), "simhash", "node")
-        .groupBy("posting").agg(F.collect_list(F.struct("simhash", "node")).alias("members"))
+        rows.groupBy("posting").agg(F.collect_list(F.struct("simhash", "node")).alias("members"))
         .where(F.size("members") > 1)
-        .select(F.col("posting.free").alias("free"), F.col("members.simhash").alias("simhash"),
+        .select(F.col("posting.choice").alias("choice"), F.col("members.simhash").alias("simhash"),
                 F.col("members.node").alias("node"))
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flips = [_flips(max_bits, free) for free in differing]
         for batch in batches:
-            one, other = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for free, prints_, nodes in zip(batch["free"].to_pylist(), batch["simhash"], batch["node"]):
-                values = prints_.values.to_numpy().view(np.uint64)
-                order = np.argsort(values)
-                values, nodes = values[order], nodes.values.to_numpy()[order]
-                for flip in flips[free]:
-                    sought = values ^ flip
-                    at = np.minimum(np.searchsorted(values, sought), len(values) - 1)
-                    hit = (values[at] == sought) & (values < sought)
-                    one.append(nodes[hit])
-                    other.append(nodes[at[hit]])
-            a, b = np.concatenate(one), np.concatenate(other)
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            values = batch["simhash"].flatten().to_numpy().view(np.uint64)
+            nodes = batch["node"].flatten().to_numpy()
+            sizes = batch["simhash"].value_lengths().to_numpy()
+            ends = np.cumsum(sizes)
+            large = sizes > crowd
+            pairs = [_tallied_pairs(values, np.repeat(np.where(large, 0, ends), sizes), max_bits)]
+            for at in np.flatnonzero(large):
+                begin, shared = ends[at] - sizes[at], fine[batch["choice"][int(at)].as_py()]
+                flips = _flips(max_bits, tuple({*range(8)} - {*shared}))
+                pairs.append(tuple(begin + p for p in _changed_pairs(values[begin:ends[at]], flips)))
+            one, other = (nodes[np.concatenate(side)] for side in zip(*pairs))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))], ["a", "b"])
 
     return postings.mapInArrow(compare, "a long, b long").distinct()
 

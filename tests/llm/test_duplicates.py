@@ -33,9 +33,11 @@ def test_every_link_between_fingerprints_is_found(spark):
     values |= {0, 1, 3, 7, (1 << 64) - 1}
     values = sorted(values)
     rows = [(v - (1 << 64) if v >> 63 else v, i) for i, v in enumerate(values)]
-    links = simhash.similar_fingerprints(spark.createDataFrame(rows, "simhash long, node long"), 2).collect()
-    want = {(j, i) for i in range(len(values)) for j in range(i + 1, len(values)) if (values[i] ^ values[j]).bit_count() <= 2}
-    assert {tuple(r) for r in links} == want
+    frame = spark.createDataFrame(rows, "simhash long, node long")
+    apart = {(j, i): (values[i] ^ values[j]).bit_count() for i in range(len(values)) for j in range(i + 1, len(values))}
+    for bits, crowd in ((2, 1024), (2, 3), (3, 4)):  # small crowds are split
+        links = simhash.similar_fingerprints(frame, bits, crowd).collect()
+        assert {tuple(r) for r in links} == {pair for pair, n in apart.items() if n <= bits}
 
 
 def test_groups_of_odd_documents(spark, odd_documents):
