@@ -14,6 +14,7 @@ import base64
 import hashlib
 import io
 import struct
+from collections import deque
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
@@ -27,7 +28,9 @@ DICTIONARY_FRAME = 0x184D2A5D
 SEPARATOR = "P*M\x18\x00\x00\x00\x00"  # skippable frame 0x184D2A50 of length 0
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 2 << 20
-FRAMES_PER_BATCH = 64
+# Frames are handed to Spark in blocks, each one row; a new archive begins after so many blocks.
+BLOCK_BYTES = 1 << 20
+BLOCKS_PER_ARCHIVE = 64
 
 
 def payload_digest(payload: bytes) -> str:
@@ -69,22 +72,33 @@ def _dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict:
             b"".join(samples)[-DICTIONARY_BYTES:], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def compress_records(records: Iterator[bytes]) -> Iterator[bytes]:
-    """The frames of one archive; the dictionary is built from its first records."""
-    samples, held = [], 0
-    for record in records:
-        samples.append(record)
-        held += len(record)
-        if held >= SAMPLE_BYTES:
-            break
-    if not samples:
-        return
-    dictionary = _dictionary(samples)
-    content = dictionary.as_bytes()
-    yield struct.pack("<II", DICTIONARY_FRAME, len(content)) + content
-    compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
-    for record in chain(samples, records):
-        yield compressor.compress(record)
+def compress_records(records: Iterator[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Blocks of frames: every BLOCKS_PER_ARCHIVE blocks are an archive, with a dictionary built from its first records."""
+    left = iter(records)
+    while True:
+        samples, held = [], 0
+        for record in left:
+            samples.append(record)
+            held += len(record)
+            if held >= SAMPLE_BYTES:
+                break
+        if not samples:
+            return
+        dictionary = _dictionary(samples)
+        content = dictionary.as_bytes()
+        compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary)
+        block, blocks, samples = [struct.pack("<II", DICTIONARY_FRAME, len(content)) + content], 0, deque(samples)
+        size = len(content)
+        while blocks < BLOCKS_PER_ARCHIVE and (record := samples.popleft() if samples else next(left, None)) is not None:
+            block.append(compressor.compress(record))
+            size += len(block[-1])
+            if size >= block_bytes:
+                yield b"".join(block)
+                block, size, blocks = [], 0, blocks + 1
+        if block:
+            yield b"".join(block)
+        if samples:  # large records can fill an archive before its samples are used up
+            left = chain(samples, left)
 
 
 def _fields(stream) -> dict[str, str]:
@@ -115,9 +129,9 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], dict[str, str
 
 def write_archives(
     pages: DataFrame, path: str, key: str = "page_id", url: str = "url", payload: str = "html",
-    least_revisit: int = 0, date: datetime | None = None,
+    least_revisit: int = 0, date: datetime | None = None, block_bytes: int = BLOCK_BYTES,
 ) -> None:
-    """Write one record for each page, an archive for each partition, under `path`.
+    """Write one record for each page under `path`, in archives of about BLOCKS_PER_ARCHIVE blocks or less.
 
     Of pages with equal payloads of at least least_revisit bytes, that with the
     largest key is written as a response and the others as revisits of it. A
@@ -141,16 +155,12 @@ def write_archives(
             make_record(*(value.as_py() for value in row), stamp)
             for batch in batches for row in zip(batch["key"], batch["url"], batch["body"], batch["refers_to"])
         )
-        held = []
-        for frame in compress_records(records):
-            held.append(frame)
-            if len(held) == FRAMES_PER_BATCH:
-                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
-                held = []
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["frame"])
-
-    linked.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string").alias("value")) \
-        .write.option("lineSep", SEPARATOR).text(path)
+        for block in compress_records(records, block_bytes):
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["frames"])
+
+    # Spark begins a new file where the next archive begins.
+    linked.mapInArrow(frames, "frames binary").select(F.col("frames").cast("string").alias("value")) \
+        .write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", BLOCKS_PER_ARCHIVE).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:

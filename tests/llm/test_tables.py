@@ -60,6 +60,19 @@ def test_archives_begin_with_their_dictionary(spark, tmp_path):
     assert content[:4] == b"\x5d\x2a\x4d\x18" and content[8:12] == b"\x37\xa4\x30\xec"
 
 
+def test_a_large_partition_is_cut_into_archives(spark, tmp_path):
+    pages = {i: prose(300, i) for i in range(400)}
+    frame = spark.createDataFrame([(i, "u", body) for i, body in pages.items()], "page_id long, url string, html string")
+    warc.write_archives(frame.coalesce(1), str(tmp_path / "cut"), block_bytes=1000)
+    paths = glob.glob(f"{tmp_path}/cut/part-*")
+    found = {}
+    for path in paths:
+        with open(path, "rb") as f:
+            found |= {fields["WARC-Record-ID"]: body.decode() for fields, _, body in warc.read_records(f.read())}
+    assert len(paths) > 2 and found == {f"<urn:page:{i}>": body for i, body in pages.items()}
+    assert warc.read_archives(spark, str(tmp_path / "cut")).count() == len(pages)
+
+
 def slow_counts(text):
     word = re.compile(r"[^\x20\x09-\x0D]+")
     words = word.findall(text or "")
