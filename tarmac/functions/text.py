@@ -50,7 +50,7 @@ def country_from_file(c) -> Column:
 
 def airport_short_name(c) -> Column:
     """Airport name before its first '(', stripped: 'Kalo International(KLO)' gives 'Kalo International'."""
-    return F.trim(F.substring_index(col_of(c), "(", 1))
+    return clean_text(F.substring_index(col_of(c), "(", 1))
 
 
 def pad_cells(c, width: int) -> Column:

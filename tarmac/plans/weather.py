@@ -15,6 +15,7 @@ from tarmac.functions import clocks, measures
 from tarmac.plans.airports import joinable_offsets
 
 MEASURES = [name for name, _ in measures.WEATHER_LABELS]
+EARTH_RADIUS_KM = 6371
 
 
 def parse_weather_lines(lines: DataFrame, value: str = "value", literal: bool = False) -> DataFrame:
@@ -137,6 +138,34 @@ def weather_gaps(obs: DataFrame) -> DataFrame:
     return spans.select("airport", F.explode(missing).alias("hour"))
 
 
+def fill_weather_gaps(obs: DataFrame, positions: DataFrame) -> DataFrame:
+    """The hours without a report, with the mean weather of the nearest airport that did report.
+
+    Distance runs along a sphere; of equally near airports the smallest code
+    counts. Airports without a usable position lend no weather, and their own
+    gaps stay empty. The reporting airports of an hour are gathered in one
+    array, which holds each airport once at most, however many lines it sends.
+    """
+    reported = obs.filter((F.col("airport") != "") & F.col("observed_at").isNotNull()).groupBy(
+        "airport", clocks.hour_start("observed_at").alias("hour")).agg(*[F.avg(m).alias(m) for m in MEASURES])
+    placed = positions.where("abs(latitude) <= 90 and abs(longitude) <= 180").select(
+        "airport", F.radians("latitude").alias("north"), F.radians("longitude").alias("east"))
+    reporting = reported.select("airport", "hour").join(placed, "airport").groupBy("hour").agg(
+        F.collect_list(F.struct("airport", "north", "east")).alias("reporting"))
+
+    def distance(x):
+        half = lambda a, b: F.pow(F.sin((a - b) / 2), 2)
+        part = half(x["north"], F.col("north")) + F.cos(x["north"]) * F.cos("north") * half(x["east"], F.col("east"))
+        return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
+
+    nearest = F.array_min(F.transform("reporting", lambda x: F.struct(distance(x).alias("km"), x["airport"].alias("airport"))))
+    chosen = weather_gaps(obs).join(placed, "airport", "left").join(reporting, "hour", "left").select(
+        "airport", "hour", F.when(F.col("north").isNotNull(), nearest).alias("near"))
+    return chosen.select("airport", "hour", F.col("near.airport").alias("source"), F.col("near.km").alias("distance_km")).join(
+        reported.withColumnRenamed("airport", "source"), ["source", "hour"], "left").select(
+        "airport", "hour", "source", "distance_km", *MEASURES)
+
+
 def late_weather_lines(lines: DataFrame, minutes: int = 120) -> DataFrame:
     """Lines that arrived more than `minutes` after their observation time, repeats included."""
     observed = clocks.observation_time("value")

@@ -123,3 +123,30 @@ SELECT value, observed_at, received_at,
   CAST(floor(date_diff('second', observed_at, received_at) / 60) AS BIGINT) AS lateness_minutes
 FROM t WHERE observed_at IS NOT NULL AND received_at > observed_at + INTERVAL 120 MINUTE
 """
+
+FILL_WEATHER_GAPS_SQL = f"""
+WITH o AS MATERIALIZED ({WEATHER_OBSERVATIONS_SQL}),
+gaps AS MATERIALIZED ({WEATHER_GAPS_SQL}),
+h AS MATERIALIZED (
+  SELECT airport, date_trunc('hour', observed_at) AS hour, avg(wind_direction) AS wind_direction, avg(wind_speed) AS wind_speed,
+         avg(temperature) AS temperature, avg(dew_point) AS dew_point, avg(pressure) AS pressure, avg(visibility) AS visibility
+  FROM o WHERE airport <> '' AND observed_at IS NOT NULL GROUP BY ALL
+),
+place AS (
+  SELECT airport, radians(latitude) AS north, radians(longitude) AS east FROM airport_positions
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+pairs AS MATERIALIZED (
+  SELECT a.airport AS at, b.airport AS source, 2 * 6371 * asin(sqrt(least(1.0,
+    pow(sin((a.north - b.north) / 2), 2) + cos(a.north) * cos(b.north) * pow(sin((a.east - b.east) / 2), 2)))) AS distance_km
+  FROM place a, place b
+),
+near AS (
+  SELECT g.airport AS at, g.hour, min(struct_pack(km := p.distance_km, source := p.source)) AS best
+  FROM gaps g JOIN h ON h.hour = g.hour JOIN pairs p ON p.at = g.airport AND p.source = h.airport
+  GROUP BY ALL
+)
+SELECT g.airport, g.hour, best.source AS source, best.km AS distance_km, wind_direction, wind_speed, temperature, dew_point, pressure,
+       visibility
+FROM gaps g LEFT JOIN near n ON n.at = g.airport AND n.hour = g.hour LEFT JOIN h ON h.airport = best.source AND h.hour = g.hour
+"""

@@ -19,6 +19,8 @@ from tarmac.plans import catalog as cat
 from tarmac.plans import departures as dep
 from tarmac.plans import flight_weather as fw
 from tarmac.plans import history as hist
+from tarmac.plans import legs as lg
+from tarmac.plans import overview as ov
 from tarmac.plans import upcoming as up
 from tarmac.plans import weather_pages as wp
 from tarmac.plans import flights as fl
@@ -425,3 +427,32 @@ def upcoming_flight_risk(spark: SparkSession, tables: str) -> DataFrame:
     """Delay risk of flights that have not left or arrived, ranked within their route and day."""
     risk = up.upcoming_flight_risk(flight_feed(spark, tables), run_dir(spark, "upcoming_flight_risk") + "/model")
     return risk.select("airport", "flight_code", "type", "expected_time", "destination", "probability", "rank")
+
+
+# ---------------------------------------------------------------- both ends of a flight, and airports as a whole
+
+def flight_legs(spark: SparkSession, tables: str) -> DataFrame:
+    """Each flight's departure with its arrival, and the minutes recovered between them."""
+    return lg.flight_legs(read_table(spark, tables, "flight_boards"))
+
+
+def knock_on_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """Each late departure with the earlier flight of the aircraft where the delay began."""
+    return lg.knock_on_delays(flight_legs(spark, tables))
+
+
+def airport_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """One overview row per listed airport."""
+    return ov.airport_profile(
+        read_table(spark, tables, "airport_lists"), airport_offsets(spark, tables), flight_delays(spark, tables),
+        rating_comparison(spark, tables), weather_observations(spark, tables))
+
+
+def airport_disruptions(spark: SparkSession, tables: str) -> DataFrame:
+    """Periods in which an airport's traffic broke down, with the weather at the time."""
+    return ov.airport_disruptions(flight_feed(spark, tables), hourly_weather(spark, tables))
+
+
+def fill_weather_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours without a report, filled with the weather of the nearest airport that did report."""
+    return wx.fill_weather_gaps(weather_observations(spark, tables), read_table(spark, tables, "airport_positions"))

@@ -11,7 +11,7 @@ import pandas as pd
 
 PROJECT_TABLES = [
     "flight_feed", "weather_feed", "airport_snapshots", "board_csv", "web_pages",
-    "catalog_pages", "airport_lists", "country_list",
+    "catalog_pages", "airport_lists", "country_list", "flight_boards", "airport_positions",
 ]
 
 
