@@ -2,9 +2,11 @@
 
 import shutil
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tarmac.operators import html
+from tarmac.operators import pages as pg
 from tarmac.operators.graph import bfs_levels
 from tarmac.plans.departures import CELLS, board_csv_messages
 from tarmac.plans.weather_pages import observation_tables
@@ -68,3 +70,14 @@ def test_an_upsert_stopped_while_it_replaces_partitions_loses_nothing(spark, tmp
         upsert_partitions(spark, table, frame([("y", 5, "a")]), "day", merge, staging)
         found = {(r.k, r.n, r.day) for r in spark.read.parquet(table).collect()}
         assert found == {("x", 1, d) for d in days} | {("y", 5, "a")}
+
+
+def test_rows_leave_a_page_scan_in_small_frames(spark, monkeypatch):
+    row = "<tr><td>9:05 AM</td></tr>"
+    page = f'<table class="{pg.BOARD_TABLE_CLASS}">{row * 100}</table>'  # made up for this test
+    pages = spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")
+    batch = pd.DataFrame([(i, "u", page) for i in range(100)], columns=["page_id", "url", "html"])
+    monkeypatch.setattr(type(pages), "mapInPandas", lambda self, run, schema: run)
+    sizes = [len(frame) for frame in pg.board_rows(pages)([batch])]
+    assert sum(sizes) == 100 * 100
+    assert max(sizes) < pg.FRAME_ROWS + 100
