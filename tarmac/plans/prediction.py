@@ -54,6 +54,18 @@ def labelled(flights: DataFrame) -> DataFrame:
     )
 
 
+def stored(flights: DataFrame, path: str) -> DataFrame:
+    """Write the flights to `path` and read them back.
+
+    Every encoding and every pass of a fit reads them. They are stored before
+    any test of their times: Spark would move such a test into the cleaning of
+    the raw feed, ahead of the removal of repeats, and parse each date and
+    clock several times.
+    """
+    flights.write.mode("overwrite").parquet(path)
+    return flights.sparkSession.read.parquet(path)
+
+
 def split(rows: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame]:
     """Training rows (scheduled before `cutoff`) and test rows (from it on)."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
@@ -138,18 +150,17 @@ def _fit_pipeline(train_x: DataFrame, features: list[str]) -> PipelineModel:
 def save_model(flights: DataFrame, path: str, cutoff: str = CUTOFF) -> None:
     """Fit a model on completed flights before `cutoff` and save all that scoring needs in the folder `path`.
 
-    The folder holds the training rows, the count table of each encoding, the
+    The folder holds the flights, the count table of each encoding, the
     overall late share and the fitted pipeline.
     """
     spark = flights.sparkSession
-    split(labelled(flights), cutoff)[0].write.mode("overwrite").parquet(f"{path}/rows")
-    train = spark.read.parquet(f"{path}/rows")
+    train = split(labelled(stored(flights, f"{path}/flights")), cutoff)[0]
     encodings, prior = fit_encodings(train)
     for name, counts in encodings.items():
         counts.write.mode("overwrite").parquet(f"{path}/encodings/{name}")
     spark.range(1).select(F.lit(float(prior)).alias("prior")).write.mode("overwrite").parquet(f"{path}/prior")
-    stored = {name: spark.read.parquet(f"{path}/encodings/{name}") for name in CATEGORIES}
-    model = _fit_pipeline(encode(train, stored, prior, out_of_fold=True), [f"te_{name}" for name in CATEGORIES])
+    kept = {name: spark.read.parquet(f"{path}/encodings/{name}") for name in CATEGORIES}
+    model = _fit_pipeline(encode(train, kept, prior, out_of_fold=True), [f"te_{name}" for name in CATEGORIES])
     model.write().overwrite().save(f"{path}/pipeline")
 
 
