@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import clocks, measures
 from tarmac.plans.airports import joinable_offsets
+from tarmac.session import run_dir
 
 MEASURES = [name for name, _ in measures.WEATHER_LABELS]
 EARTH_RADIUS_KM = 6371
@@ -119,11 +120,26 @@ def weather_gaps(obs: DataFrame) -> DataFrame:
     them finds each gap, and only the hours inside a gap are generated. The
     output is exactly the missing hours, so it grows only with real gaps.
     """
-    hours = (
-        obs.filter((F.col("airport") != "") & F.col("observed_at").isNotNull())
-        .select("airport", clocks.hour_start("observed_at").alias("hour"))
-        .dropDuplicates()
+    return _missing_hours(reported_hours(obs))
+
+
+def reported_hours(obs: DataFrame, *columns) -> DataFrame:
+    """Each airport's UTC hours with a report, and the mean of the given columns.
+
+    Lines without an airport or a stamp are dropped after the aggregation,
+    through an aggregate flag, so that Spark does not parse every line once more
+    to test them at the scan.
+    """
+    usable = (F.col("airport") != "") & F.col("observed_at").isNotNull()
+    return (
+        obs.groupBy("airport", clocks.hour_start("observed_at").alias("hour"))
+        .agg(*[F.avg(c).alias(c) for c in columns], F.max(usable).alias("__keep"))
+        .filter("__keep").drop("__keep")
     )
+
+
+def _missing_hours(hours: DataFrame) -> DataFrame:
+    """The hours between each airport's first and last that are not among its `hours`, which are distinct."""
     w = Window.partitionBy("airport").orderBy("hour")
     nxt = F.lead("hour").over(w)
     spans = hours.select("airport", "hour", nxt.alias("next_hour")).filter(
@@ -145,21 +161,25 @@ def fill_weather_gaps(obs: DataFrame, positions: DataFrame) -> DataFrame:
     counts. Airports without a usable position lend no weather, and their own
     gaps stay empty. The reporting airports of an hour are gathered in one
     array, which holds each airport once at most, however many lines it sends.
+    The hourly means are stored once, as the gaps, the reporting airports and the
+    filled values all come from them.
     """
-    reported = obs.filter((F.col("airport") != "") & F.col("observed_at").isNotNull()).groupBy(
-        "airport", clocks.hour_start("observed_at").alias("hour")).agg(*[F.avg(m).alias(m) for m in MEASURES])
+    path = run_dir(obs.sparkSession, "weather_gaps") + "/reported"
+    reported_hours(obs, *MEASURES).write.parquet(path)
+    reported = obs.sparkSession.read.parquet(path)
     placed = positions.where("abs(latitude) <= 90 and abs(longitude) <= 180").select(
-        "airport", F.radians("latitude").alias("north"), F.radians("longitude").alias("east"))
+        "airport", F.radians("latitude").alias("north"), F.radians("longitude").alias("east"),
+        F.cos(F.radians("latitude")).alias("width"))
     reporting = reported.select("airport", "hour").join(placed, "airport").groupBy("hour").agg(
-        F.collect_list(F.struct("airport", "north", "east")).alias("reporting"))
+        F.collect_list(F.struct("airport", "north", "east", "width")).alias("reporting"))
 
     def distance(x):
         half = lambda a, b: F.pow(F.sin((a - b) / 2), 2)
-        part = half(x["north"], F.col("north")) + F.cos(x["north"]) * F.cos("north") * half(x["east"], F.col("east"))
+        part = half(x["north"], F.col("north")) + x["width"] * F.col("width") * half(x["east"], F.col("east"))
         return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(part, F.lit(1.0))))
 
     nearest = F.array_min(F.transform("reporting", lambda x: F.struct(distance(x).alias("km"), x["airport"].alias("airport"))))
-    chosen = weather_gaps(obs).join(placed, "airport", "left").join(reporting, "hour", "left").select(
+    chosen = _missing_hours(reported.select("airport", "hour")).join(placed, "airport", "left").join(reporting, "hour", "left").select(
         "airport", "hour", F.when(F.col("north").isNotNull(), nearest).alias("near"))
     return chosen.select("airport", "hour", F.col("near.airport").alias("source"), F.col("near.km").alias("distance_km")).join(
         reported.withColumnRenamed("airport", "source"), ["source", "hour"], "left").select(
