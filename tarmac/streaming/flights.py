@@ -114,14 +114,14 @@ def run_ingest_flight_files(spark: SparkSession, landing: str, table: str, check
                             src_file_column: bool = False, null_value: str | None = None) -> None:
     """Upsert new flight files into the flights table at `table`, partitioned by scheduled day.
 
-    Each micro-batch keeps the latest state per flight and merges it into the
-    day partitions it touches. Choosing the latest state is idempotent and
+    Each micro-batch is merged into the day partitions it touches in one pass,
+    which keeps the latest state per flight. Choosing the latest state is idempotent and
     order-free, so the table does not depend on file order, batch sizes or
     restarts.
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, table, latest_state(ingest_rows(batch, year)), "day", latest_state,
+        upsert_partitions(spark, table, ingest_rows(batch, year), "day", latest_state,
                           f"{checkpoint}/staging/batch={batch_id}")
 
     query = (

@@ -78,3 +78,14 @@ def test_hourly_weather_stream_merges_late_and_repeated_lines(spark):
     assert_same_rows(got, batch.toPandas())
     nine = got.filter(F.hour("rounded_hour") == 9).first()
     assert nine.temperature == 15.0
+
+
+def test_ingest_reduces_each_batch_once(spark, monkeypatch):
+    run = tempfile.mkdtemp(prefix="tarmac-ingest-")
+    merges = []
+    latest_state = sf.latest_state
+    monkeypatch.setattr(sf, "latest_state", lambda rows: merges.append(1) or latest_state(rows))
+    _write(f"{run}/landing", "flights_tun_20240308_1000.csv", DAY1 + DAY1)
+    sf.run_ingest_flight_files(spark, f"{run}/landing", f"{run}/flights", f"{run}/ckpt")
+    assert sf.read_ingested(spark, f"{run}/flights").count() == 2
+    assert len(merges) == 1
