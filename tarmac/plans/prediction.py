@@ -180,13 +180,7 @@ def train_and_score(flights: DataFrame, with_weather: bool = False, cutoff: str
 
     Returns the test rows with `delayed` and `probability` (of being late).
     """
-    # The labelled rows are read by every encoding and every pass of the fit;
-    # writing them once as a compact table stops each read from re-cleaning
-    # the raw feed.
-    spark = flights.sparkSession
-    rows_path = run_dir(spark, "delay_model") + "/rows"
-    labelled(flights).write.parquet(rows_path)
-    rows = spark.read.parquet(rows_path)
+    rows = labelled(stored(flights, run_dir(flights.sparkSession, "delay_model") + "/flights"))
     train, test = split(rows, cutoff)
     encodings, prior = fit_encodings(train)
     features = [f"te_{name}" for name in CATEGORIES]

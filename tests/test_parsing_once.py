@@ -25,3 +25,8 @@ def flights(spark, monkeypatch):
 def test_a_saved_model_learns_from_stored_flights(flights, tmp_path):
     with pytest.raises(Reached):
         prediction.save_model(flights, str(tmp_path / "model"))
+
+
+def test_scored_flights_are_stored_first(flights):
+    with pytest.raises(Reached):
+        prediction.train_and_score(flights)
