@@ -6,8 +6,7 @@ and each batch's messages are written to a folder named after the batch:
 a batch replayed after a failure rewrites the same folder instead of
 publishing twice.
 
-The flights need no micro-batch function: parsing, cleaning and the removal of
-repeats are one streaming plan whose sink commits each batch once.
+The flights are cleaned and added like those of flight files.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import departures as dep
 from tarmac.plans.flights import DEFAULT_YEAR
-from tarmac.streaming.flights import clean_flights_stream
+from tarmac.streaming.flights import add_new_flights
 
 PAGE_SCHEMA = "page_id bigint, url string, html string, fetched_at timestamp_ntz"
 
@@ -63,14 +62,9 @@ def run_streaming_board_flights(spark: SparkSession, landing: str, table: str, c
                                 max_files: int | None = None, year=DEFAULT_YEAR) -> None:
     """Append the completed flights on newly stored departure pages to the Parquet table `table`.
 
-    Each distinct flight row is added once, however many pages show it: its
-    digest stays in the query's state, which the checkpoint keeps over stops. A
+    Each distinct flight row is added once, however many pages show it. A
     flight shown with two actual times keeps both rows. Null, empty and
     boardless pages add nothing. Runs until the pages present now are taken.
     """
-    flights = clean_flights_stream(dep.boards_as_flight_feed(read_pages(spark, landing, max_files), year), year)
-    query = (
-        flights.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    add_new_flights(spark, dep.boards_as_flight_feed(read_pages(spark, landing, max_files), year),
+                    table, checkpoint, year)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tarmac.functions import flights as ff
 from tarmac.plans import flights as fl
 from tarmac.sources.files import FLIGHT_FEED_SCHEMA
-from tarmac.streaming.tables import keep_first, upsert_partitions
+from tarmac.streaming.tables import append_new_rows, keep_first, upsert_partitions
 
 
 def read_flight_files(spark: SparkSession, landing: str, max_files: int | None = None,
@@ -42,25 +42,23 @@ def read_flight_files(spark: SparkSession, landing: str, max_files: int | None =
     return df if src_file_column else df.withColumn("src_file", F.col("_metadata.file_name"))
 
 
-def row_digest(cols) -> F.Column:
-    """A 128-bit digest of a row's values that tells null from empty text."""
-    return F.unhex(F.md5(F.to_json(F.struct(*cols))))
+def add_new_flights(spark: SparkSession, raw: DataFrame, table: str, checkpoint: str, year=fl.DEFAULT_YEAR) -> None:
+    """Clean a stream of raw flight rows and append the flights that the Parquet table `table` lacks.
 
+    The table itself tells which flights are known, so nothing has to stay in
+    memory between batches or be restored after a restart. Takes what is there
+    now (availableNow), then stops.
+    """
 
-def clean_flights_stream(raw: DataFrame, year=fl.DEFAULT_YEAR) -> DataFrame:
-    """Cleaned, distinct flights of a stream.
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        typed = fl.typed_flights(batch.filter(ff.is_completed("status")), year).select(*fl.FLIGHT_COLUMNS)
+        append_new_rows(spark, table, typed, "expected_time")
 
-    Repeats are removed with streaming state keyed by a digest of the cleaned
-    row, so a row seen in any earlier batch (or before a restart) is dropped.
-    The state holds 16 bytes per distinct flight row and is spread over the
-    shuffle partitions; a RocksDB state store keeps it on local disk.
-    """
-    typed = fl.typed_flights(raw.filter(ff.is_completed("status")), year).select(*fl.FLIGHT_COLUMNS)
-    return (
-        typed.withColumn("__row", row_digest(fl.FLIGHT_COLUMNS))
-        .dropDuplicates(["__row"])
-        .drop("__row")
+    query = (
+        raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
+        .trigger(availableNow=True).start()
     )
+    query.awaitTermination()
 
 
 def run_streaming_clean_flights(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -68,17 +66,11 @@ def run_streaming_clean_flights(spark: SparkSession, landing: str, table: str, c
                                 src_file_column: bool = False, null_value: str | None = None) -> None:
     """Clean flight files as they arrive and append new distinct rows to the Parquet table `table`.
 
-    Runs until the files present now are processed (availableNow), then stops;
-    run it again to take newer files. The Parquet sink commits each batch once.
+    Runs until the files present now are processed, then stops; run it again to
+    take newer files.
     """
-    stream = clean_flights_stream(read_flight_files(spark, landing, max_files, src_file_column, null_value),
-                                  year)
-    query = (
-        stream.writeStream.format("parquet").option("path", table)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    add_new_flights(spark, read_flight_files(spark, landing, max_files, src_file_column, null_value),
+                    table, checkpoint, year)
 
 
 INGEST_KEY = ["airport", "flight_code", "type", "expected_time"]

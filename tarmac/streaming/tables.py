@@ -1,4 +1,4 @@
-"""Keyed upserts into Parquet tables partitioned by day, for streaming micro-batches.
+"""Upserts into Parquet tables partitioned by day, and appends of new rows only, for streaming micro-batches.
 
 Parquet has no MERGE, so an upsert rewrites only the partitions a batch
 touches: the batch's rows are merged with those partitions' current rows,
@@ -71,3 +71,29 @@ def upsert_partitions(spark: SparkSession, table: str, updates: DataFrame, parti
         remove_own_folder(spark, staging)
     finally:
         updates.unpersist()
+
+
+def append_new_rows(spark: SparkSession, table: str, rows: DataFrame, time_col: str) -> None:
+    """Append the distinct rows that the Parquet table at `table` does not hold yet.
+
+    One aggregation over the new and the stored rows finds repeats of either
+    kind, and spills to disk if it must. Equal rows have equal times, so only
+    stored rows between the first and the last `time_col` of `rows` are compared,
+    and those without a time. A batch that stopped halfway can run again: it adds
+    what is still missing.
+    """
+    if not path_exists(spark, table):
+        rows.dropDuplicates().write.mode("append").parquet(table)
+        return
+    cols = rows.columns
+    rows = rows.persist()
+    try:
+        kind = rows.schema[time_col].dataType
+        first, last = rows.agg(F.min(time_col).cast("string"), F.max(time_col).cast("string")).first()
+        near = F.col(time_col).isNull() | F.col(time_col).between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+        stored = spark.read.parquet(table).filter(near).select(*cols, F.lit(True).alias("__stored"))
+        (rows.withColumn("__stored", F.lit(False)).unionByName(stored)
+         .groupBy(*cols).agg(F.max("__stored").alias("__stored")).filter(~F.col("__stored"))
+         .select(*cols).write.mode("append").parquet(table))
+    finally:
+        rows.unpersist()

@@ -14,6 +14,7 @@ from tarmac.plans import flights as fl
 from tarmac.plans import weather as wx
 from tarmac.sources import files
 from tarmac.streaming import flights as sf
+from tarmac.streaming import tables
 from tarmac.streaming import weather as sw
 
 DAY1 = """tun,9:05 AM,XA101,Paris (CDG),Alpha Air,A320 (XA-AAA),green,Departed 9:20 AM,Friday Mar 08,departure
@@ -46,6 +47,24 @@ def test_clean_flights_stream_survives_restarts_without_repeats(spark):
     assert_same_rows(got, batch.toPandas())
 
 
+def test_clean_flights_stream_keeps_no_flights_in_state(spark):
+    run = tempfile.mkdtemp(prefix="tarmac-stream-")
+    _write(f"{run}/landing", "flights_tun_20240308_1000.csv", DAY1 + DAY1)
+    sf.run_streaming_clean_flights(spark, f"{run}/landing", f"{run}/flights", f"{run}/ckpt")
+    assert spark.read.parquet(f"{run}/flights").count() == 2
+    assert os.path.isdir(f"{run}/ckpt/commits") and not os.path.exists(f"{run}/ckpt/state")
+
+
+def test_appending_rows_again_adds_only_what_is_missing(spark):
+    table = tempfile.mkdtemp(prefix="tarmac-append-") + "/rows"
+    rows = spark.sql("""SELECT * FROM VALUES (1, timestamp_ntz'2024-03-08 09:00'), (1, timestamp_ntz'2024-03-08 09:00'),
+        (2, NULL), (NULL, timestamp_ntz'2024-03-09 09:00'), (3, timestamp_ntz'2024-03-10 09:00') AS (id, at)""")
+    untimed = rows.filter("at IS NULL")
+    for part in (rows.filter("id < 3"), rows, untimed, rows.filter("id = 3")):
+        tables.append_new_rows(spark, table, part, "at")
+    assert_same_rows(spark.read.parquet(table), rows.dropDuplicates().toPandas())
+
+
 def test_ingest_keeps_the_latest_fetch_whatever_the_file_order(spark):
     run = tempfile.mkdtemp(prefix="tarmac-ingest-")
     landing, table, ckpt = f"{run}/landing", f"{run}/flights", f"{run}/ckpt"
